@@ -70,4 +70,4 @@ def json_money(payload, key: str) -> Column:
 def json_date(payload, key: str) -> Column:
     """A 'YYYY-MM-DD' JSON text field as a date; empty text, a missing key or NULL give NULL."""
     text = F.get_json_object(as_col(payload), f"$.{key}")
-    return F.try_to_date(F.nullif(text, F.lit("")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
