@@ -12,6 +12,7 @@ from cutover.functions import finance as FN
 from cutover.operators import finance as OF
 from cutover.operators import reshape as R
 from cutover.sources.tables import read_table
+from cutover.sources.tables import source_scan as scan
 
 AS_OF = "2025-09-30"
 
@@ -100,3 +101,15 @@ def contract_invoices_nested(spark: SparkSession, base_dir: str) -> DataFrame:
         array_name="invoices",
         count_name="invoice_count",
     ).select("contrato_id", "numero", "invoice_count", "invoices")
+
+
+# Declared columns of the financial-event source, in order.
+EVENT_COLUMNS = (
+    "conta_azul_id string, tipo string, pessoa_uuid string, categoria_uuid string, valor decimal(15,2), "
+    "data_competencia date, data_vencimento date, status string, raw_payload string"
+)
+
+
+def source_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Financial events read with their declared column list and types."""
+    return scan(_t(spark, base_dir, "fin_events"), EVENT_COLUMNS)

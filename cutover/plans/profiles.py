@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from cutover.functions.keys import safe_bigint
 from cutover.operators import merge as M
+from cutover.operators import reshape as R
+from cutover.operators import upsert as U
+from cutover.operators.load import TargetColumn
+from cutover.operators.load import align_to_target as align
 from cutover.sources.tables import read_table
 
 # Columns the profile merge overwrites on matched profiles.
@@ -93,3 +97,60 @@ def merge_fidelity_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     sources = read_table(spark, base_dir, "profile_sources")
     merged = merge_profiles(read_table(spark, base_dir, "chief_profiles"), sources)
     return profile_fidelity(merged, sources)
+
+
+# Columns the re-enrichment flag update may write.
+REENRICH_WRITABLE = ["needs_re_enrichment", "enrichment_status"]
+
+
+def flag_for_reenrichment(profiles: DataFrame) -> DataFrame:
+    """Profiles without a quality score, and not deleted, are queued for enrichment again."""
+    cond = F.col("iqp_score").isNull() & ~F.coalesce(F.col("is_deleted"), F.lit(False))
+    return U.update_where(
+        profiles, cond, {"needs_re_enrichment": True, "enrichment_status": "pending"}, REENRICH_WRITABLE
+    )
+
+
+def profile_update_where(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles lacking a quality score flagged for re-enrichment."""
+    return flag_for_reenrichment(read_table(spark, base_dir, "chief_profiles"))
+
+
+# Enrichment columns the profile table must have: (name, type, default).
+ENRICHMENT_SCHEMA = [
+    ("enrichment_status", "string", "pending"),
+    ("vectorization_status", "string", "pending"),
+    ("needs_re_enrichment", "boolean", False),
+    ("attractiveness_classification", "string", None),
+    ("enrichment_meta", "string", None),
+    ("years_experience", "int", None),
+]
+
+
+def add_enrichment_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile table widened with the enrichment columns it lacks."""
+    return U.add_columns(read_table(spark, base_dir, "chief_profiles"), ENRICHMENT_SCHEMA)
+
+
+# A profile target's column list, used to fit source rows to it.
+PROFILE_TARGET = [
+    TargetColumn("id", "string"),
+    TargetColumn("name", "string"),
+    TargetColumn("email", "string"),
+    TargetColumn("enrichment_status", "string", "pending"),
+    TargetColumn("iqp_score", "decimal(5,2)"),
+    TargetColumn("resume_combined", "string"),
+    TargetColumn("vectorization_status", "string", "pending"),
+    TargetColumn("is_deleted", "boolean", False),
+    TargetColumn("updated_at", "timestamp_ntz"),
+]
+
+
+def align_to_target(spark: SparkSession, base_dir: str, allow_drift: bool = True) -> DataFrame:
+    """Profile source rows fitted to the profile target's columns."""
+    return align(read_table(spark, base_dir, "profile_sources"), PROFILE_TARGET, allow_drift)
+
+
+def active_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active profiles with job titles and industries as clean arrays."""
+    return R.active_profiles(read_table(spark, base_dir, "chief_profiles"))
