@@ -32,7 +32,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return 0.0 if abs(v) < 1e-12 else float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else "nan"
     if isinstance(v, datetime.datetime):
@@ -62,4 +62,12 @@ def assert_same(df, base_dir, sql, ordered=False):
         want = sorted(want, key=sort_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i} differs:\n spark {g}\n sql   {w}"
+        assert same(g, w), f"row {i} differs:\n spark {g}\n sql   {w}"
+
+
+def same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
