@@ -124,8 +124,10 @@ class TableStore:
         df.write.mode("errorifexists").parquet(target)
         return target
 
-    def read_path(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+    def read_path(self, path) -> DataFrame:
+        """One folder, or a list of folders holding parts of one table."""
+        paths = path if isinstance(path, list) else [path]
+        return self.spark.read.parquet(*paths)
 
     def tables(self) -> dict[str, str]:
         m = self.manifest()
