@@ -326,10 +326,10 @@ def _stat_value(df: DataFrame, name: str) -> Column:
 def table_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of each table: rows, NULLs and exact distinct non-NULL values.
 
-    Rows and NULLs come from one aggregate per table. Distinct values come
-    from unpivoting each table to ``(column, value)`` pairs and counting
-    distinct pairs; the aggregation is partial, so repeated values collapse
-    before the shuffle.
+    One aggregate per table reads it once. Spark plans the exact distinct
+    counts by expanding each row into one slot per column and aggregating
+    (column, value) pairs partially before the shuffle, so repeated values
+    collapse on the map side.
     """
     parts = []
     for name in sorted(tables):
@@ -338,33 +338,24 @@ def table_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
         counts = df.agg(
             F.count(F.lit(1)).alias("_rows"),
             *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(cols)],
+            *[F.count_distinct(_stat_value(df, c)).alias(f"_d{i}") for i, c in enumerate(cols)],
         )
-        nulls = counts.select(
-            F.lit(name).alias("table_name"),
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(c).alias("column_name"),
-                            F.col("_rows").cast("bigint").alias("row_count"),
-                            F.col(f"_n{i}").cast("bigint").alias("null_count"),
-                        )
-                        for i, c in enumerate(cols)
-                    ]
-                )
-            ),
-        )
-        pairs = df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("c"), _stat_value(df, c).alias("v")) for c in cols])
-            ).alias("p")
-        ).select("p.c", "p.v").filter(F.col("v").isNotNull())
-        distinct = pairs.distinct().groupBy("c").agg(F.count(F.lit(1)).alias("distinct_count"))
-        joined = nulls.join(distinct, nulls["column_name"] == distinct["c"], "left")
         parts.append(
-            joined.select(
-                "table_name", "column_name", "row_count", "null_count",
-                F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
+            counts.select(
+                F.lit(name).alias("table_name"),
+                F.inline(
+                    F.array(
+                        *[
+                            F.struct(
+                                F.lit(c).alias("column_name"),
+                                F.col("_rows").cast("bigint").alias("row_count"),
+                                F.col(f"_n{i}").cast("bigint").alias("null_count"),
+                                F.col(f"_d{i}").cast("bigint").alias("distinct_count"),
+                            )
+                            for i, c in enumerate(cols)
+                        ]
+                    )
+                ),
             )
         )
     return union_all(parts)
