@@ -35,14 +35,24 @@ PRIMARY_ONLY = {"attractiveness_score"}
 
 
 def stack_profile_sources(sources: DataFrame) -> DataFrame:
-    """``priority_union`` of the two sources held in one table."""
-    types = {f.name: f.dataType for f in sources.schema.fields}
-    parts = []
-    for name, prio in sorted(SOURCE_PRIORITY.items(), key=lambda kv: kv[1]):
-        cols = ENRICHMENT_COLUMNS if prio == 1 else [c for c in ENRICHMENT_COLUMNS if c not in PRIMARY_ONLY]
-        part = sources.filter(F.col("source_name") == name).select("id", *cols)
-        parts.append((prio, part))
-    return M.priority_union(parts, "id", ENRICHMENT_COLUMNS, types)
+    """``priority_union`` of the two sources held in one table, in one scan.
+
+    The priority comes from ``source_name``; a column only the primary
+    supplies is a typed NULL on secondary rows. Rows of any other source
+    name are not part of the merge.
+    """
+    prio = None
+    for name, p in SOURCE_PRIORITY.items():
+        cond = F.col("source_name") == name
+        prio = F.when(cond, F.lit(p)) if prio is None else prio.when(cond, F.lit(p))
+    rows = sources.filter(F.col("source_name").isin(list(SOURCE_PRIORITY))).withColumn(M.PRIO, prio.cast("smallint"))
+    cols = []
+    for c in ENRICHMENT_COLUMNS:
+        if c in PRIMARY_ONLY:
+            cols.append(F.when(F.col(M.PRIO) == 1, F.col(f"`{c}`")).alias(c))
+        else:
+            cols.append(F.col(f"`{c}`"))
+    return rows.select(M.PRIO, "id", *cols)
 
 
 def _stacked(spark: SparkSession, base_dir: str) -> DataFrame:
