@@ -49,7 +49,7 @@ RESERVED = ["accounts", "companies", "chiefs_platform", "pipedrive_deals", "chie
 
 SNAPSHOT = "snapshot"
 PUBLISHED = "tables"
-WRITE_THREADS = 4
+WRITE_THREADS = 8
 
 
 class ReloadError(RuntimeError):
@@ -101,32 +101,34 @@ def reload(
     step("merged crm_deals")
     published = {n: store.read_path(p) for n, p in out_paths.items()}
 
-    fidelity = {
-        "profiles": P.profile_fidelity(published["chief_profiles"], snap["profile_sources"]).first().asDict(),
-        "deals": D.deal_fidelity(published["crm_deals"], snap["deal_sources"]).first().asDict(),
-    }
-    accounting = {
-        "profiles": M.merge_accounting("id", snap["chief_profiles"], P.profile_source_keys(snap["profile_sources"]))
-        .first()
-        .asDict(),
-        "deals": M.merge_accounting("pipedrive_id", snap["crm_deals"], D.deal_source_keys(snap["deal_sources"]))
-        .first()
-        .asDict(),
+    # The checks read the written version independently; run them as concurrent Spark jobs.
+    checks = {
+        "fidelity_profiles": lambda: P.profile_fidelity(published["chief_profiles"], snap["profile_sources"]).first().asDict(),
+        "fidelity_deals": lambda: D.deal_fidelity(published["crm_deals"], snap["deal_sources"]).first().asDict(),
+        "accounting_profiles": lambda: M.merge_accounting(
+            "id", snap["chief_profiles"], P.profile_source_keys(snap["profile_sources"])
+        ).first().asDict(),
+        "accounting_deals": lambda: M.merge_accounting(
+            "pipedrive_id", snap["crm_deals"], D.deal_source_keys(snap["deal_sources"])
+        ).first().asDict(),
+        "next_ids": lambda: {r["table_name"]: r["next_id"] for r in C.key_high_water(published, I.ID_COLUMNS).collect()},
+        "table_stats": lambda: store.write(version, "_table_stats", C.table_stats(published)),
+        "report": lambda: C.reconcile_counts(snap, published, names).collect(),
     }
+    keys = list(checks)
+    results = dict(zip(keys, _parallel(lambda k: checks[k](), keys)))
+    fidelity = {"profiles": results["fidelity_profiles"], "deals": results["fidelity_deals"]}
     bad = {k: v for k, v in fidelity.items() if v["divergent"]}
     if bad:
         raise ReloadError(f"merge fidelity failed: {bad}")
     step("fidelity")
-
-    ids = {r["table_name"]: r["next_id"] for r in C.key_high_water(published, I.ID_COLUMNS).collect()}
-    stats_path = store.write(version, "_table_stats", C.table_stats(published))
     step("stats")
-
-    report = C.reconcile_counts(snap, published, names).cache()
-    verdict = report.select("verdict").first()["verdict"]
-    if verdict != "PASS":
-        raise ReloadError("validation failed: " + str([r.asDict() for r in report.collect()]))
+    rows = results["report"]
+    if {r["verdict"] for r in rows} != {"PASS"}:
+        raise ReloadError("validation failed: " + str([r.asDict() for r in rows]))
     step("validated")
+    accounting = {"profiles": results["accounting_profiles"], "deals": results["accounting_deals"]}
+    ids, stats_path = results["next_ids"], results["table_stats"]
 
     store.publish(
         version,
@@ -134,7 +136,11 @@ def reload(
         meta={"next_ids": ids, "fidelity": fidelity, "accounting": accounting, "table_stats": stats_path},
     )
     step("published")
-    return report.select("table_name", "source_rows", "target_rows", "status")
+    spark = store.spark
+    return spark.createDataFrame(
+        [(r["table_name"], r["source_rows"], r["target_rows"], r["status"]) for r in rows],
+        "table_name string, source_rows bigint, target_rows bigint, status string",
+    )
 
 
 def validate(sources: Mapping[str, DataFrame], store: TableStore, names=LISTED) -> DataFrame:
