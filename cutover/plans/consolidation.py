@@ -76,8 +76,14 @@ def reload(
     store: TableStore,
     gate: Gate | None = None,
     on_step: Callable[[str], None] | None = None,
+    counters: DataFrame | None = None,
 ) -> DataFrame:
-    """Run the whole job; returns per-table source and target row counts with status."""
+    """Run the whole job; returns per-table source and target row counts with status.
+
+    ``counters`` (``table_name``, ``counter``), when given, are the target's
+    stored id counters: one strictly below the largest id loaded stops the
+    run before publishing.
+    """
     step = on_step or (lambda name: None)
     gate = gate or default_gate()
     names = gate.check(sources.keys(), store.tables().keys())
@@ -127,6 +133,12 @@ def reload(
     if {r["verdict"] for r in rows} != {"PASS"}:
         raise ReloadError("validation failed: " + str([r.asDict() for r in rows]))
     step("validated")
+    if counters is not None:
+        hw = store.spark.createDataFrame(
+            [(t, int(n)) for t, n in results["next_ids"].items()], "table_name string, next_id bigint"
+        )
+        C.require_empty(C.sequence_lag_check(hw, counters), "id counters behind the loaded ids")
+    step("counters")
     accounting = {"profiles": results["accounting_profiles"], "deals": results["accounting_deals"]}
     ids, stats_path = results["next_ids"], results["table_stats"]
 

@@ -96,6 +96,28 @@ def merge_accounting_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.merge_accounting("id", profiles, keys)
 
 
+# Why a source key matches no profile, checked in this order.
+DISCARD_REASONS = ["not_digits", "beyond_64_bits", "no_profile"]
+
+
+def discarded_source_keys(profiles: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each distinct source text id that reaches no profile, with the reason."""
+    ids = sources.select("id").distinct().withColumn("_key", safe_bigint("id"))
+    known = profiles.select(F.col("id").alias("_key")).distinct().withColumn("_hit", F.lit(True))
+    flagged = ids.join(known, "_key", "left")
+    reason = (
+        F.when(~F.coalesce(F.col("id").rlike(r"\A[0-9]+\z"), F.lit(False)), F.lit(DISCARD_REASONS[0]))
+        .when(F.col("_key").isNull(), F.lit(DISCARD_REASONS[1]))
+        .when(F.col("_hit").isNull(), F.lit(DISCARD_REASONS[2]))
+    )
+    return flagged.select("id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def merge_discarded_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source keys the profile merge discards, each with why."""
+    return discarded_source_keys(read_table(spark, base_dir, "chief_profiles"), read_table(spark, base_dir, "profile_sources"))
+
+
 def profile_fidelity(merged: DataFrame, sources: DataFrame) -> DataFrame:
     winners = M.dedup_by_priority(stack_profile_sources(sources), "id")
     expected = winners.withColumn("_key", safe_bigint("id")).filter(F.col("_key").isNotNull())

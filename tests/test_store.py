@@ -88,3 +88,18 @@ def test_reserved_name_stops_before_writing(spark, data_dir):
     with pytest.raises(LoadGateError):
         K.reload(read_tables(spark, data_dir, K.LISTED), store)
     assert store.manifest()["seq"] == 1
+
+
+def test_lagging_counter_stops_publish(spark, data_dir):
+    from cutover.operators.checks import IntegrityError
+
+    store = new_store(spark)
+    sources = read_tables(spark, data_dir, K.LISTED)
+    top = sources["page_views"].agg(F.max("id")).first()[0]
+    lagging = spark.createDataFrame([("page_views", top - 1)], "table_name string, counter bigint")
+    with pytest.raises(IntegrityError):
+        K.reload(sources, store, counters=lagging)
+    assert store.manifest() is None
+    fine = spark.createDataFrame([("page_views", top)], "table_name string, counter bigint")
+    K.reload(sources, store, counters=fine)
+    assert store.manifest()["seq"] == 1
