@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutover.operators import checks as C
 from cutover.operators import merge as M
+from cutover.operators import upsert as U
 from cutover.operators.load import Gate
 from cutover.plans import deals as D
 from cutover.plans import integrity as I
@@ -77,12 +78,18 @@ def reload(
     gate: Gate | None = None,
     on_step: Callable[[str], None] | None = None,
     counters: DataFrame | None = None,
+    seeds: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Run the whole job; returns per-table source and target row counts with status.
 
     ``counters`` (``table_name``, ``counter``), when given, are the target's
     stored id counters: one strictly below the largest id loaded stops the
     run before publishing.
+
+    ``seeds`` maps a table (such as the schema-version table) to rows that
+    are published only when the store has no non-empty table of that name;
+    an existing one, perhaps advanced by its consumer, is left as it is.
+    Tables published earlier and not reloaded stay published unchanged.
     """
     step = on_step or (lambda name: None)
     gate = gate or default_gate()
@@ -106,6 +113,13 @@ def reload(
     out_paths["crm_deals"] = store.write(version, f"{PUBLISHED}/crm_deals", merged_deals)
     step("merged crm_deals")
     published = {n: store.read_path(p) for n, p in out_paths.items()}
+    current = store.tables()
+    for name, rows in (seeds or {}).items():
+        held = store.read(name) if name in current else None
+        chosen = U.seed_if_empty(held, rows) if held is not None else rows
+        if chosen is rows:
+            out_paths[name] = store.write(version, f"{PUBLISHED}/{name}", rows)
+    step("seeded")
 
     # The checks read the written version independently; run them as concurrent Spark jobs.
     checks = {

@@ -65,3 +65,53 @@ def source_scan(df: DataFrame, declared) -> DataFrame:
     """
     columns = check_declared(df, declared)
     return df.select(*[df[name] for name, _ in columns])
+
+
+def quote_ident(name: str) -> str:
+    """A SQL identifier in double quotes, keeping its case ('BP_verification_notes')."""
+    return '"' + name.replace('"', '""') + '"'
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    columns,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    fetchsize: int = 10_000,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read a database table with an explicit column list.
+
+    Only the listed columns are selected, with their case kept. With a
+    numeric ``partition_column`` and bounds, Spark splits the read into
+    ``num_partitions`` range queries run in parallel; ``fetchsize`` sets the
+    rows per round trip. Parallel reads use separate transactions, so stage
+    the result (the reload's snapshot step) before later steps read it.
+    """
+    if isinstance(columns, (list, tuple)) and all(isinstance(c, str) for c in columns):
+        names = list(columns)
+    else:
+        names = [n for n, _ in parse_columns(columns)]
+    select = ", ".join(quote_ident(n) for n in names)
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", f"(SELECT {select} FROM {table}) AS src")
+        .option("fetchsize", str(fetchsize))
+    )
+    if partition_column:
+        if lower_bound is None or upper_bound is None or not num_partitions:
+            raise ValueError("a partitioned read needs lower_bound, upper_bound and num_partitions")
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions))
+        )
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()

@@ -103,3 +103,20 @@ def test_lagging_counter_stops_publish(spark, data_dir):
     fine = spark.createDataFrame([("page_views", top)], "table_name string, counter bigint")
     K.reload(sources, store, counters=fine)
     assert store.manifest()["seq"] == 1
+
+
+def test_rerun_keeps_consumer_objects_and_newer_version(spark, data_dir):
+    store = new_store(spark)
+    sources = read_tables(spark, data_dir, K.LISTED)
+    seed = spark.createDataFrame([("v_base_0001",)], "version_num string")
+    K.reload(sources, store, seeds={"schema_version": seed})
+    assert [r[0] for r in store.read("schema_version").collect()] == ["v_base_0001"]
+    # A consumer adds its own table and advances the schema version.
+    v = store.begin()
+    store.publish(v, {
+        "consumer_notes": store.write(v, "consumer_notes", spark.range(2)),
+        "schema_version": store.write(v, "schema_version", spark.createDataFrame([("v_consumer_0126",)], "version_num string")),
+    })
+    K.reload(sources, store, seeds={"schema_version": seed})
+    assert store.read("consumer_notes").count() == 2
+    assert [r[0] for r in store.read("schema_version").collect()] == ["v_consumer_0126"]
