@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cutover.operators import activity as A
 from cutover.operators import govern as G
-from cutover.sources.store import TableStore
+from cutover.sources.store import replace_table
 from cutover.sources.tables import read_table
 
 ACTIVES_AS_OF = "2025-12-31"
@@ -58,18 +57,9 @@ def chief_engagement_views(spark: SparkSession, base_dir: str) -> DataFrame:
 ACTIVES_SUMMARY = [("month", "string"), ("avg_active_users", "decimal(7,2)")]
 
 
-def refresh_table(store: TableStore, name: str, df: DataFrame, columns) -> DataFrame:
-    """Replace a stored summary table with ``df`` cast to its declared types, in one switch."""
-    typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in columns])
-    version = store.begin()
-    path = store.write(version, name, typed)
-    store.publish(version, {name: path})
-    return store.read(name)
-
-
 def actives_refresh(spark: SparkSession, base_dir: str, as_of=ACTIVES_AS_OF) -> DataFrame:
     """Recompute the stored monthly actives summary and replace it whole."""
     from cutover.plans.consolidation import store_for
 
     fresh = rolling_actives_monthly(spark, base_dir, as_of)
-    return refresh_table(store_for(spark, base_dir, "summaries"), "chiefs_actives_monthly_avg", fresh, ACTIVES_SUMMARY)
+    return replace_table(store_for(spark, base_dir, "summaries"), "chiefs_actives_monthly_avg", fresh, ACTIVES_SUMMARY)

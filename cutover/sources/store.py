@@ -24,6 +24,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MANIFESTS = "manifests"
 VERSIONS = "versions"
@@ -143,3 +144,15 @@ class TableStore:
     def meta(self) -> dict:
         m = self.manifest()
         return dict(m.get("meta", {})) if m else {}
+
+
+def replace_table(store: TableStore, name: str, df: DataFrame, columns) -> DataFrame:
+    """Replace a stored table with ``df`` cast to its declared ``(name, type)`` columns, in one switch.
+
+    Readers see the old rows or the new ones, never an empty or half-written table.
+    """
+    typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in columns])
+    version = store.begin()
+    path = store.write(version, name, typed)
+    store.publish(version, {name: path})
+    return store.read(name)

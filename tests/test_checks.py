@@ -88,3 +88,13 @@ def test_allowlist_asserts_columns(spark):
     assert allowlist_projection(df, ["b", "a"]).columns == ["b", "a"]
     with pytest.raises(ColumnListMismatch):
         allowlist_projection(df.drop("b"), ["b", "a"])
+
+
+def test_allowlist_tables_hides_denied(spark):
+    from cutover.operators.govern import allowlist_tables
+
+    t = {"a": spark.createDataFrame([(1, 2)], "x int, y int"), "b": spark.createDataFrame([(1,)], "z int")}
+    out = allowlist_tables(t, {"a": ["x", "y"], "b": ["z"]}, deny_tables=["b"], deny_columns={"a": ["y"]})
+    assert list(out) == ["a"] and out["a"].columns == ["x"]
+    with pytest.raises(ColumnListMismatch):
+        allowlist_tables(t, {"c": ["x"]})
