@@ -16,8 +16,13 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+# Input splits and post-shuffle partitions are sized by bytes, so the partition count follows
+# the data volume; callers set spark.sql.shuffle.partitions (the upper bound before adaptive
+# coalescing) for their cluster.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
