@@ -89,6 +89,21 @@ def orphan_counts(child: DataFrame, column: str, parent_keys: DataFrame) -> Data
     )
 
 
+def orphan_rows(child: DataFrame, table_name: str, column: str, row_id: str, parent_keys: DataFrame) -> DataFrame:
+    """Child rows whose non-NULL logical key matches no parent (non-numeric text included)."""
+    parents = parent_keys.select(F.col(parent_keys.columns[0]).cast("bigint").alias("_k")).filter(
+        F.col("_k").isNotNull()
+    ).distinct()
+    keyed = child.filter(F.col(column).isNotNull()).withColumn("_k", _as_key(F.col(column)))
+    missing = keyed.join(parents, "_k", "left_anti")
+    return missing.select(
+        F.lit(table_name).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.col(row_id).cast("string").alias("row_id"),
+        F.col(column).cast("string").alias("value"),
+    )
+
+
 def orphan_audit(
     tables: Mapping[str, DataFrame],
     rules: Mapping[str, DataFrame],

@@ -45,6 +45,7 @@ def build_ivf_index(
     id_col: str = "vec_id",
     vec_col: str = "embedding",
     seed: int = 7,
+    max_iter: int = 10,
 ) -> None:
     """Cluster unit vectors and write them partitioned by cluster, plus the cluster table.
 
@@ -58,7 +59,7 @@ def build_ivf_index(
     usable = vectors.filter((F.size(vec_col) == dim) & (norm > 0)).select(
         id_col, vec_col, array_to_vector(_unit(vec_col)).alias("features")
     )
-    model = KMeans(k=n_clusters, seed=seed, featuresCol="features", predictionCol="cluster").fit(usable)
+    model = KMeans(k=n_clusters, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(usable)
     centres = [[float(x) for x in c] for c in model.clusterCenters()]
     spark = vectors.sparkSession
     centre_df = spark.createDataFrame(

@@ -123,6 +123,32 @@ def orphan_audit(spark: SparkSession, base_dir: str, skip=()) -> DataFrame:
     return C.orphan_audit(tables, orphan_rule_parents(spark, base_dir), skip)
 
 
+# Row id column of each table searched for orphans.
+ROW_IDS = {
+    "chief_profiles": "id",
+    "crm_deals": "id",
+    "page_views": "id",
+    "lead_webhooks": "inbox_id",
+    "audit_versions": "id",
+    "profile_sources": "id",
+    "deal_sources": "id",
+}
+
+
+def orphan_rows(spark: SparkSession, base_dir: str, skip=()) -> DataFrame:
+    """The child rows behind each logical-orphan count, for follow-up by the data owners."""
+    tables = read_tables(spark, base_dir, ORPHAN_TABLES)
+    parents = orphan_rule_parents(spark, base_dir)
+    parts = [
+        C.orphan_rows(tables[t], t, c, ROW_IDS[t], parents[c])
+        for t in ORPHAN_TABLES
+        if t not in skip
+        for c in tables[t].columns
+        if c in parents
+    ]
+    return C.union_all(parts)
+
+
 def unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     entries = [(t, cols, F.expr(w) if w else None) for t, cols, w in UNIQUE_KEYS if t in tables]
     return C.unique_check(tables, entries)

@@ -98,3 +98,10 @@ def test_allowlist_tables_hides_denied(spark):
     assert list(out) == ["a"] and out["a"].columns == ["x"]
     with pytest.raises(ColumnListMismatch):
         allowlist_tables(t, {"c": ["x"]})
+
+
+def test_orphan_rows(spark):
+    child = spark.createDataFrame([(1, "1"), (2, "x"), (3, "9"), (4, None)], "rid int, chief_id string")
+    parent = spark.createDataFrame([(1,)], "id bigint")
+    got = sorted((r["row_id"], r["value"]) for r in C.orphan_rows(child, "t", "chief_id", "rid", parent).collect())
+    assert got == [("2", "x"), ("3", "9")]
