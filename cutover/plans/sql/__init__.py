@@ -1,4 +1,4 @@
-"""Reference SQL, one file per query, written independently for DuckDB.
+"""Expected-result SQL, one file per query, written independently for DuckDB.
 
 Each file states what its query returns over the same tables registered as
 views under their own names; tests compare the Spark result with it.

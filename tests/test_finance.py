@@ -3,8 +3,6 @@
 import datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from cutover.functions.finance import category_class, invoice_valid
 from cutover.operators import finance as OF
 

@@ -1,8 +1,5 @@
 """Key casts, contact rules and the lead score on rows built here."""
 
-import pytest
-from pyspark.sql import functions as F
-
 from cutover.functions.contact import email_type, phone_valid
 from cutover.functions.keys import safe_bigint
 from cutover.operators.leads import lead_quality_score

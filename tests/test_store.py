@@ -1,6 +1,5 @@
 """The versioned store, load gates and the consolidation job's failure behaviour."""
 
-import os
 import tempfile
 
 import pytest
