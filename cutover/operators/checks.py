@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from cutover.functions.keys import safe_bigint
 
@@ -329,13 +329,12 @@ def integrity_audit(
 
 
 def _stat_value(df: DataFrame, name: str) -> Column:
+    """The column as compared for distinct counting: native for atomic types, JSON text for nested ones."""
     dtype = df.schema[name].dataType
     c = F.col(f"`{name}`")
     if isinstance(dtype, (ArrayType, MapType, StructType)):
         return F.to_json(c)
-    if isinstance(dtype, StringType):
-        return c
-    return c.cast("string")
+    return c
 
 
 def table_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
