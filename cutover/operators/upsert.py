@@ -168,6 +168,9 @@ def ordinal_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
         .withColumn("_loc", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
         .checkpoint(eager=True)
     )
+    # Fresh attribute ids, so the result combines with other frames built from the same input
+    # like any new frame (the checkpoint keeps the ids of the plan it came from).
+    numbered = numbered.select(*[F.col(f"`{c}`").alias(c) for c in numbered.columns])
     g = list(group_cols)
     per = numbered.groupBy("_pid", *g).agg(F.min("_loc").alias("_first_loc"), F.count(F.lit(1)).alias("_cnt"))
     # At most one row per (partition, group): the running sum is over that small table.
