@@ -79,6 +79,7 @@ def reload(
     on_step: Callable[[str], None] | None = None,
     counters: DataFrame | None = None,
     seeds: Mapping[str, DataFrame] | None = None,
+    blocking_foreign_keys=(),
 ) -> DataFrame:
     """Run the whole job; returns per-table source and target row counts with status.
 
@@ -90,6 +91,10 @@ def reload(
     are published only when the store has no non-empty table of that name;
     an existing one, perhaps advanced by its consumer, is left as it is.
     Tables published earlier and not reloaded stay published unchanged.
+
+    ``blocking_foreign_keys`` lists declared keys as ``(child, column, child
+    id, parent, parent column)``; any child row without its parent stops the
+    run before publishing.
     """
     step = on_step or (lambda name: None)
     gate = gate or default_gate()
@@ -153,6 +158,15 @@ def reload(
         )
         C.require_empty(C.sequence_lag_check(hw, counters), "id counters behind the loaded ids")
     step("counters")
+    if blocking_foreign_keys:
+        violations = C.union_all(
+            [
+                C.fk_check(published[child], child, col, cid, published[parent], pcol)
+                for child, col, cid, parent, pcol in blocking_foreign_keys
+            ]
+        )
+        C.require_empty(violations, "declared foreign keys without a parent")
+    step("foreign keys")
     accounting = {"profiles": results["accounting_profiles"], "deals": results["accounting_deals"]}
     ids, stats_path = results["next_ids"], results["table_stats"]
 

@@ -119,3 +119,21 @@ def test_rerun_keeps_consumer_objects_and_newer_version(spark, data_dir):
     K.reload(sources, store, seeds={"schema_version": seed})
     assert store.read("consumer_notes").count() == 2
     assert [r[0] for r in store.read("schema_version").collect()] == ["v_consumer_0126"]
+
+
+def test_declared_foreign_keys_block_publish(spark, data_dir):
+    from cutover.operators.checks import IntegrityError
+    from cutover.plans.integrity import FOREIGN_KEYS
+
+    store = new_store(spark)
+    sources = read_tables(spark, data_dir, K.LISTED)
+    dangling = sources["fin_events"].filter(F.col("categoria_uuid").isNotNull()).join(
+        sources["fin_categories"], sources["fin_events"]["categoria_uuid"] == sources["fin_categories"]["conta_azul_id"], "left_anti"
+    ).count()
+    assert dangling > 0
+    with pytest.raises(IntegrityError):
+        K.reload(sources, store, blocking_foreign_keys=FOREIGN_KEYS[:1])
+    assert store.manifest() is None
+    profiles_only = [("chief_profiles", "id", "id", "chief_profiles", "id")]
+    K.reload(sources, store, blocking_foreign_keys=profiles_only)
+    assert store.manifest()["seq"] == 1
