@@ -39,6 +39,27 @@ def test_stream_replay_is_idempotent(spark):
     assert first == batch
 
 
+def test_append_state_compacts(spark):
+    inbox = spark.read.parquet(os.path.join(DATA, "sf0.01", "lead_webhooks.parquet"))
+    root = tempfile.mkdtemp(prefix="inbox-compact-")
+    feed = os.path.join(root, "feed")
+    for b in sorted(r[0] for r in inbox.select("batch_id").distinct().collect()):
+        inbox.filter(F.col("batch_id") == b).write.parquet(os.path.join(feed, f"b{b:06d}"))
+    store = TableStore(spark, os.path.join(root, "store"))
+    consumer = InboxConsumer(
+        store, "sales",
+        lambda rows: rows.filter(F.col("kind") == "sales_op").select(W.SALES_KEY, *W.SALES_VALUES, *W.ORDER_COLS),
+        None,
+        compact_after=2,
+    )
+    run_consumer(inbox_stream(spark, feed + "/*", inbox.schema, files_per_batch=1), consumer, os.path.join(root, "ck")).awaitTermination()
+    tables = store.tables()
+    assert len(tables["sales__applied"]) <= 2 and len(tables["sales__state"]) <= 2
+    got = sorted(map(tuple, W.sales_versions(consumer.state()).collect()))
+    want = sorted(map(tuple, W.sales_versions(W.sales_records(inbox)).collect()))
+    assert got == want
+
+
 def test_incremental_load_law(spark):
     src = spark.read.parquet(os.path.join(DATA, "sf0.01", "chief_profiles.parquet"))
     w = datetime.datetime(2024, 7, 1)
