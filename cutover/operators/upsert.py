@@ -201,8 +201,8 @@ def append_versions(
     Only each key's highest version is active.
     """
     numbered = ordinal_within(records, [key], order_cols, "version")
-    top = numbered.groupBy(key).agg(F.max("version").alias("_top"))
-    out = numbered.join(top, key, "inner")
+    top = numbered.groupBy(F.col(key).alias("_tkey")).agg(F.max("version").alias("_top"))
+    out = numbered.join(top, numbered[key].eqNullSafe(top["_tkey"]), "inner")
     return out.select(
         key,
         F.col("version").cast("int").alias("version"),

@@ -1,4 +1,4 @@
-WITH r AS (SELECT DISTINCT * FROM lead_webhooks WHERE kind = 'lp_lead'),
+WITH r AS (SELECT DISTINCT * FROM lead_webhooks WHERE kind = 'lp_lead' AND dedupe_key IS NOT NULL),
 o AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY dedupe_key ORDER BY received_at, inbox_id) AS rf,
             ROW_NUMBER() OVER (PARTITION BY dedupe_key ORDER BY received_at DESC, inbox_id DESC) AS rl,

@@ -1,4 +1,4 @@
-WITH r AS (SELECT DISTINCT inbox_id, deal_id, cargo, received_at FROM lead_webhooks WHERE kind = 'sales_op'),
+WITH r AS (SELECT DISTINCT inbox_id, deal_id, cargo, received_at FROM lead_webhooks WHERE kind = 'sales_op' AND deal_id IS NOT NULL),
 o AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY deal_id ORDER BY received_at, inbox_id) AS v,
             COUNT(*) OVER (PARTITION BY deal_id) AS n

@@ -48,7 +48,7 @@ def test_append_state_compacts(spark):
     store = TableStore(spark, os.path.join(root, "store"))
     consumer = InboxConsumer(
         store, "sales",
-        lambda rows: rows.filter(F.col("kind") == "sales_op").select(W.SALES_KEY, *W.SALES_VALUES, *W.ORDER_COLS),
+        W.sales_rows,
         None,
         compact_after=2,
     )

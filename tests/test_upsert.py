@@ -129,3 +129,21 @@ def test_seed_and_add_columns(spark):
     once = U.add_columns(df, spec)
     assert once.columns == ["id", "enrichment_status", "needs"] and once.first()["enrichment_status"] == "x"
     assert U.add_columns(once, spec).collect() == once.collect()
+
+
+def test_records_without_their_key_are_not_applied(spark):
+    rows = make_inbox(60)
+    # Made-up deliveries lacking key parts.
+    rows += [
+        (9001, 1, T0, "mql_candidate", None, None, "X", None, None, None, None, "site", None, None),
+        (9002, 1, T0, "lp_lead", None, None, None, None, None, None, None, "site", None, None),
+        (9003, 1, T0, "sales_op", None, None, None, None, None, "CFO", None, None, None, None),
+    ]
+    inbox = spark.createDataFrame(rows, INBOX)
+    mql = W.mql_render(W.mql_summary(W.records_of(inbox, "mql_candidate")))
+    assert mql.filter("cnpj IS NULL OR person_name IS NULL").count() == 0
+    lp = W.lp_render(W.lp_summary(W.records_of(inbox, "lp_lead")))
+    assert lp.filter("dedupe_key IS NULL").count() == 0
+    versions = W.sales_versions(W.sales_records(inbox))
+    assert versions.filter("deal_id IS NULL").count() == 0
+    assert versions.count() == len({r[0] for r in rows if r[3] == "sales_op" and r[12] is not None})
