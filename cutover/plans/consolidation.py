@@ -80,9 +80,14 @@ def reload(
     counters: DataFrame | None = None,
     seeds: Mapping[str, DataFrame] | None = None,
     blocking_foreign_keys=(),
+    mode: str = "merge",
 ) -> DataFrame:
     """Run the whole job; returns per-table source and target row counts with status.
 
+    ``mode`` is ``"merge"`` (reload, then merge the enrichment sources into
+    profiles and deals) or ``"load"`` (reload only; every table is a 1:1
+    copy). ``merge_only`` merges into already published tables instead.
+
     ``counters`` (``table_name``, ``counter``), when given, are the target's
     stored id counters: one strictly below the largest id loaded stops the
     run before publishing.
@@ -110,13 +115,16 @@ def reload(
     snap = {n: store.read_path(p) for n, p in snap_paths.items()}
     step("snapshot")
 
-    merged_profiles = P.merge_profiles(snap["chief_profiles"], snap["profile_sources"])
-    merged_deals = D.merge_deals(snap["crm_deals"], snap["deal_sources"])
+    if mode not in ("merge", "load"):
+        raise ValueError("mode must be 'merge' or 'load'")
     out_paths = dict(snap_paths)
-    out_paths["chief_profiles"] = store.write(version, f"{PUBLISHED}/chief_profiles", merged_profiles)
-    step("merged chief_profiles")
-    out_paths["crm_deals"] = store.write(version, f"{PUBLISHED}/crm_deals", merged_deals)
-    step("merged crm_deals")
+    if mode == "merge":
+        merged_profiles = P.merge_profiles(snap["chief_profiles"], snap["profile_sources"])
+        merged_deals = D.merge_deals(snap["crm_deals"], snap["deal_sources"])
+        out_paths["chief_profiles"] = store.write(version, f"{PUBLISHED}/chief_profiles", merged_profiles)
+        step("merged chief_profiles")
+        out_paths["crm_deals"] = store.write(version, f"{PUBLISHED}/crm_deals", merged_deals)
+        step("merged crm_deals")
     published = {n: store.read_path(p) for n, p in out_paths.items()}
     current = store.tables()
     for name, rows in (seeds or {}).items():
@@ -127,25 +135,15 @@ def reload(
     step("seeded")
 
     # The checks read the written version independently; run them as concurrent Spark jobs.
-    checks = {
-        "fidelity_profiles": lambda: P.profile_fidelity(published["chief_profiles"], snap["profile_sources"]).first().asDict(),
-        "fidelity_deals": lambda: D.deal_fidelity(published["crm_deals"], snap["deal_sources"]).first().asDict(),
-        "accounting_profiles": lambda: M.merge_accounting(
-            "id", snap["chief_profiles"], P.profile_source_keys(snap["profile_sources"])
-        ).first().asDict(),
-        "accounting_deals": lambda: M.merge_accounting(
-            "pipedrive_id", snap["crm_deals"], D.deal_source_keys(snap["deal_sources"])
-        ).first().asDict(),
+    checks = merge_checks(published, snap) if mode == "merge" else {}
+    checks.update({
         "next_ids": lambda: {r["table_name"]: r["next_id"] for r in C.key_high_water(published, I.ID_COLUMNS).collect()},
         "table_stats": lambda: store.write(version, "_table_stats", C.table_stats(published)),
         "report": lambda: C.reconcile_counts(snap, published, names).collect(),
-    }
+    })
     keys = list(checks)
     results = dict(zip(keys, _parallel(lambda k: checks[k](), keys)))
-    fidelity = {"profiles": results["fidelity_profiles"], "deals": results["fidelity_deals"]}
-    bad = {k: v for k, v in fidelity.items() if v["divergent"]}
-    if bad:
-        raise ReloadError(f"merge fidelity failed: {bad}")
+    fidelity, accounting = _merge_results(results)
     step("fidelity")
     step("stats")
     rows = results["report"]
@@ -167,7 +165,6 @@ def reload(
         )
         C.require_empty(violations, "declared foreign keys without a parent")
     step("foreign keys")
-    accounting = {"profiles": results["accounting_profiles"], "deals": results["accounting_deals"]}
     ids, stats_path = results["next_ids"], results["table_stats"]
 
     store.publish(
@@ -183,6 +180,60 @@ def reload(
     )
 
 
+def merge_checks(merged: Mapping[str, DataFrame], sources: Mapping[str, DataFrame]) -> dict:
+    """Fidelity and key accounting of both merges, as callables for concurrent runs."""
+    return {
+        "fidelity_profiles": lambda: P.profile_fidelity(merged["chief_profiles"], sources["profile_sources"]).first().asDict(),
+        "fidelity_deals": lambda: D.deal_fidelity(merged["crm_deals"], sources["deal_sources"]).first().asDict(),
+        "accounting_profiles": lambda: M.merge_accounting(
+            "id", sources["chief_profiles"], P.profile_source_keys(sources["profile_sources"])
+        ).first().asDict(),
+        "accounting_deals": lambda: M.merge_accounting(
+            "pipedrive_id", sources["crm_deals"], D.deal_source_keys(sources["deal_sources"])
+        ).first().asDict(),
+    }
+
+
+def _merge_results(results: dict) -> tuple[dict, dict]:
+    """Fidelity and accounting from the check results; raises when a merge diverged."""
+    if "fidelity_profiles" not in results:
+        return {}, {}
+    fidelity = {"profiles": results["fidelity_profiles"], "deals": results["fidelity_deals"]}
+    bad = {k: v for k, v in fidelity.items() if v["divergent"]}
+    if bad:
+        raise ReloadError(f"merge fidelity failed: {bad}")
+    accounting = {"profiles": results["accounting_profiles"], "deals": results["accounting_deals"]}
+    return fidelity, accounting
+
+
+def merge_only(sources: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
+    """Merge the enrichment sources into the published profiles and deals, without a reload.
+
+    The two merged tables are checked for fidelity and published in one
+    switch; every other published table stays as it is. Returns, per merge,
+    the source, matched and discarded key counts and the fidelity result.
+    """
+    version = store.begin()
+    base = {"chief_profiles": store.read("chief_profiles"), "crm_deals": store.read("crm_deals")}
+    staged = {n: store.read_path(store.write(version, f"{SNAPSHOT}/{n}", sources[n])) for n in ("profile_sources", "deal_sources")}
+    paths = {
+        "chief_profiles": store.write(version, f"{PUBLISHED}/chief_profiles", P.merge_profiles(base["chief_profiles"], staged["profile_sources"])),
+        "crm_deals": store.write(version, f"{PUBLISHED}/crm_deals", D.merge_deals(base["crm_deals"], staged["deal_sources"])),
+    }
+    merged = {n: store.read_path(p) for n, p in paths.items()}
+    checks = merge_checks(merged, {**base, **staged})
+    keys = list(checks)
+    fidelity, accounting = _merge_results(dict(zip(keys, _parallel(lambda k: checks[k](), keys))))
+    store.publish(version, paths, meta={"fidelity": fidelity, "accounting": accounting})
+    rows = [
+        (name, a["source_keys"], a["matched"], a["discarded"], fidelity[name]["checked"], fidelity[name]["divergent"])
+        for name, a in accounting.items()
+    ]
+    return store.spark.createDataFrame(
+        rows, "merge string, source_keys bigint, matched bigint, discarded bigint, checked bigint, divergent bigint"
+    )
+
+
 def validate(sources: Mapping[str, DataFrame], store: TableStore, names=LISTED) -> DataFrame:
     """Compare sources with their published copies; writes nothing."""
     published = {n: store.read(n) for n in names if n in store.tables()}

@@ -137,3 +137,21 @@ def test_declared_foreign_keys_block_publish(spark, data_dir):
     profiles_only = [("chief_profiles", "id", "id", "chief_profiles", "id")]
     K.reload(sources, store, blocking_foreign_keys=profiles_only)
     assert store.manifest()["seq"] == 1
+
+
+def test_load_mode_then_merge_only(spark, data_dir):
+    store = new_store(spark)
+    sources = read_tables(spark, data_dir, K.LISTED)
+    K.reload(sources, store, mode="load")
+    raw = sorted(map(tuple, store.read("chief_profiles").collect()))
+    assert raw == sorted(map(tuple, sources["chief_profiles"].collect()))
+    stats_before = store.tables()["page_views"]
+    out = {r["merge"]: r for r in K.merge_only(sources, store).collect()}
+    assert out["profiles"]["divergent"] == 0 and out["deals"]["divergent"] == 0
+    assert out["profiles"]["matched"] + out["profiles"]["discarded"] == out["profiles"]["source_keys"]
+    assert store.tables()["page_views"] == stats_before
+    merged = sorted(map(tuple, store.read("chief_profiles").collect()))
+    from cutover.plans import profiles as P
+
+    want = sorted(map(tuple, P.merge_profiles(sources["chief_profiles"], sources["profile_sources"]).collect()))
+    assert merged == want
