@@ -101,6 +101,8 @@ def reload(
     id, parent, parent column)``; any child row without its parent stops the
     run before publishing.
     """
+    if mode not in ("merge", "load"):
+        raise ValueError("mode must be 'merge' or 'load'")
     step = on_step or (lambda name: None)
     gate = gate or default_gate()
     names = gate.check(sources.keys(), store.tables().keys())
@@ -114,65 +116,83 @@ def reload(
     snap_paths = dict(_parallel(stage, names))
     snap = {n: store.read_path(p) for n, p in snap_paths.items()}
     step("snapshot")
-
-    if mode not in ("merge", "load"):
-        raise ValueError("mode must be 'merge' or 'load'")
-    out_paths = dict(snap_paths)
-    if mode == "merge":
-        merged_profiles = P.merge_profiles(snap["chief_profiles"], snap["profile_sources"])
-        merged_deals = D.merge_deals(snap["crm_deals"], snap["deal_sources"])
-        out_paths["chief_profiles"] = store.write(version, f"{PUBLISHED}/chief_profiles", merged_profiles)
-        step("merged chief_profiles")
-        out_paths["crm_deals"] = store.write(version, f"{PUBLISHED}/crm_deals", merged_deals)
-        step("merged crm_deals")
-    published = {n: store.read_path(p) for n, p in out_paths.items()}
-    current = store.tables()
-    for name, rows in (seeds or {}).items():
-        held = store.read(name) if name in current else None
-        chosen = U.seed_if_empty(held, rows) if held is not None else rows
-        if chosen is rows:
-            out_paths[name] = store.write(version, f"{PUBLISHED}/{name}", rows)
-    step("seeded")
-
-    # The checks read the written version independently; run them as concurrent Spark jobs.
-    checks = merge_checks(published, snap) if mode == "merge" else {}
-    checks.update({
-        "next_ids": lambda: {r["table_name"]: r["next_id"] for r in C.key_high_water(published, I.ID_COLUMNS).collect()},
-        "table_stats": lambda: store.write(version, "_table_stats", C.table_stats(published)),
-        "report": lambda: C.reconcile_counts(snap, published, names).collect(),
-    })
-    keys = list(checks)
-    results = dict(zip(keys, _parallel(lambda k: checks[k](), keys)))
-    fidelity, accounting = _merge_results(results)
-    step("fidelity")
-    step("stats")
-    rows = results["report"]
-    if {r["verdict"] for r in rows} != {"PASS"}:
-        raise ReloadError("validation failed: " + str([r.asDict() for r in rows]))
-    step("validated")
-    if counters is not None:
-        hw = store.spark.createDataFrame(
-            [(t, int(n)) for t, n in results["next_ids"].items()], "table_name string, next_id bigint"
+    # Tables the merge leaves as 1:1 copies are final now: start their statistics while the
+    # merges run. The result is one row per column, small enough to collect.
+    merged_names = {"chief_profiles", "crm_deals"} if mode == "merge" else set()
+    background = ThreadPoolExecutor(max_workers=1)
+    early_stats = background.submit(
+        lambda: C.table_stats({n: df for n, df in snap.items() if n not in merged_names}).collect()
+    )
+    try:
+        out_paths = dict(snap_paths)
+        if mode == "merge":
+            merged_profiles = P.merge_profiles(snap["chief_profiles"], snap["profile_sources"])
+            merged_deals = D.merge_deals(snap["crm_deals"], snap["deal_sources"])
+            out_paths["chief_profiles"] = store.write(version, f"{PUBLISHED}/chief_profiles", merged_profiles)
+            step("merged chief_profiles")
+            out_paths["crm_deals"] = store.write(version, f"{PUBLISHED}/crm_deals", merged_deals)
+            step("merged crm_deals")
+        published = {n: store.read_path(p) for n, p in out_paths.items()}
+        current = store.tables()
+        for name, rows in (seeds or {}).items():
+            held = store.read(name) if name in current else None
+            chosen = U.seed_if_empty(held, rows) if held is not None else rows
+            if chosen is rows:
+                out_paths[name] = store.write(version, f"{PUBLISHED}/{name}", rows)
+        step("seeded")
+
+        # The checks read the written version independently; run them as concurrent Spark jobs.
+        checks = merge_checks(published, snap) if mode == "merge" else {}
+        checks.update({
+            "next_ids": lambda: {r["table_name"]: r["next_id"] for r in C.key_high_water(published, I.ID_COLUMNS).collect()},
+            "table_stats": lambda: C.table_stats({n: published[n] for n in merged_names}).collect() if merged_names else [],
+            "report": lambda: C.reconcile_counts(snap, published, names).collect(),
+        })
+        keys = list(checks)
+        results = dict(zip(keys, _parallel(lambda k: checks[k](), keys)))
+        fidelity, accounting = _merge_results(results)
+        step("fidelity")
+        step("stats")
+        rows = results["report"]
+        if {r["verdict"] for r in rows} != {"PASS"}:
+            raise ReloadError("validation failed: " + str([r.asDict() for r in rows]))
+        step("validated")
+        if counters is not None:
+            hw = store.spark.createDataFrame(
+                [(t, int(n)) for t, n in results["next_ids"].items()], "table_name string, next_id bigint"
+            )
+            C.require_empty(C.sequence_lag_check(hw, counters), "id counters behind the loaded ids")
+        step("counters")
+        if blocking_foreign_keys:
+            violations = C.union_all(
+                [
+                    C.fk_check(published[child], child, col, cid, published[parent], pcol)
+                    for child, col, cid, parent, pcol in blocking_foreign_keys
+                ]
+            )
+            C.require_empty(violations, "declared foreign keys without a parent")
+        step("foreign keys")
+        stats_rows = early_stats.result() + results["table_stats"]
+        background.shutdown()
+        stats_path = store.write(
+            version,
+            "_table_stats",
+            store.spark.createDataFrame(
+                [tuple(r) for r in stats_rows],
+                "table_name string, column_name string, row_count bigint, null_count bigint, distinct_count bigint",
+            ),
         )
-        C.require_empty(C.sequence_lag_check(hw, counters), "id counters behind the loaded ids")
-    step("counters")
-    if blocking_foreign_keys:
-        violations = C.union_all(
-            [
-                C.fk_check(published[child], child, col, cid, published[parent], pcol)
-                for child, col, cid, parent, pcol in blocking_foreign_keys
-            ]
+        ids = results["next_ids"]
+
+        store.publish(
+            version,
+            out_paths,
+            meta={"next_ids": ids, "fidelity": fidelity, "accounting": accounting, "table_stats": stats_path},
         )
-        C.require_empty(violations, "declared foreign keys without a parent")
-    step("foreign keys")
-    ids, stats_path = results["next_ids"], results["table_stats"]
-
-    store.publish(
-        version,
-        out_paths,
-        meta={"next_ids": ids, "fidelity": fidelity, "accounting": accounting, "table_stats": stats_path},
-    )
-    step("published")
+        step("published")
+    except BaseException:
+        background.shutdown(wait=False, cancel_futures=True)
+        raise
     spark = store.spark
     return spark.createDataFrame(
         [(r["table_name"], r["source_rows"], r["target_rows"], r["status"]) for r in rows],

@@ -155,3 +155,14 @@ def test_load_mode_then_merge_only(spark, data_dir):
 
     want = sorted(map(tuple, P.merge_profiles(sources["chief_profiles"], sources["profile_sources"]).collect()))
     assert merged == want
+
+
+def test_stored_statistics_cover_published_tables(spark, data_dir):
+    from cutover.operators.checks import table_stats
+
+    store = new_store(spark)
+    sources = read_tables(spark, data_dir, K.LISTED)
+    K.reload(sources, store)
+    stored = sorted(map(tuple, store.read_path(store.meta()["table_stats"]).collect()))
+    published = {n: store.read(n) for n in K.LISTED}
+    assert stored == sorted(map(tuple, table_stats(published).collect()))
