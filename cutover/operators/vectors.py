@@ -1,8 +1,11 @@
 """An inverted-file (IVF) index for cosine nearest-neighbour search.
 
-Build: vectors are scaled to unit length and clustered with Spark ML's
-k-means; each vector is stored in the Parquet partition of its cluster, and
-each cluster keeps its centre and radius (largest member distance).
+Build: vectors are scaled to unit length; Spark ML's k-means learns the
+centres from a bounded sample (all vectors when there are few), then every
+vector is assigned to its nearest centre and stored in the Parquet partition
+of its cluster, and each cluster keeps its centre and radius (largest member
+distance). Sampling only shapes the centres: no vector is left out of the
+index.
 
 Search: the query's nearest ``nprobe`` clusters are read (partition pruning
 skips the rest) and ranked exactly. With ``refine`` the search then reads
@@ -46,6 +49,7 @@ def build_ivf_index(
     vec_col: str = "embedding",
     seed: int = 7,
     max_iter: int = 10,
+    train_rows: int = 200_000,
 ) -> None:
     """Cluster unit vectors and write them partitioned by cluster, plus the cluster table.
 
@@ -59,7 +63,9 @@ def build_ivf_index(
     usable = vectors.filter((F.size(vec_col) == dim) & (norm > 0)).select(
         id_col, vec_col, array_to_vector(_unit(vec_col)).alias("features")
     )
-    model = KMeans(k=n_clusters, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(usable)
+    total = usable.count()
+    train = usable.sample(fraction=train_rows / total, seed=seed) if total > train_rows else usable
+    model = KMeans(k=n_clusters, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(train)
     centres = [[float(x) for x in c] for c in model.clusterCenters()]
     spark = vectors.sparkSession
     centre_df = spark.createDataFrame(

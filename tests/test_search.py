@@ -116,3 +116,13 @@ def test_cosine_and_ivf(spark):
         assert abs(r["distance"] - true[r["vec_id"]]) < 1e-9
     everything = V.ivf_search(spark, index, q, 10, nprobe=8, refine=False).collect()
     assert [r["vec_id"] for r in everything] == [v for _, v in want]
+
+
+def test_ivf_trained_on_a_sample_stays_exact(spark):
+    emb = spark.read.parquet(os.path.join(DATA, "sf0.1", "embeddings.parquet"))
+    q = S.query_vector(emb)
+    index = tempfile.mkdtemp(prefix="ivf-sample-") + "/idx"
+    V.build_ivf_index(emb, index, n_clusters=8, train_rows=300)
+    assert spark.read.parquet(index + "/vectors").count() == emb.count()
+    got = [r["vec_id"] for r in V.ivf_search(spark, index, q, 10, nprobe=1, refine=True).collect()]
+    assert got == [r["vec_id"] for r in S.cosine_topk(emb, q, 10).collect()]
