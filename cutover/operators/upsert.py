@@ -116,6 +116,33 @@ def render_counter(
     return state.select(*[fields[c].alias(c) for c in columns])
 
 
+def state_from_table(
+    table: DataFrame,
+    keys: Sequence[str],
+    first_cols: Sequence[str],
+    last_cols: Sequence[str],
+    count_col: str,
+    time_col: str,
+    order_cols: Sequence[str],
+) -> DataFrame:
+    """The summary state of an existing upsert table, so new batches can be merged into it.
+
+    Existing rows carry no delivery id; theirs is taken as the smallest
+    possible, so at equal times the table's first values stay first. The
+    order key's first field is the record time, its second the delivery id.
+    """
+    lowest = F.lit(-(2**63)).cast("bigint")
+    first_o = F.struct(F.col("created_at").alias(order_cols[0]), lowest.alias(order_cols[1]))
+    last_o = F.struct(F.col("updated_at").alias(order_cols[0]), lowest.alias(order_cols[1]))
+    return table.select(
+        *keys,
+        F.lit(None).cast("bigint").alias(SOLO),
+        F.struct(first_o.alias(ORDER), *[F.col(c) for c in first_cols]).alias("_first"),
+        F.struct(last_o.alias(ORDER), *[F.col(c) for c in last_cols]).alias("_last"),
+        F.col(count_col).cast("bigint").alias("_n"),
+    )
+
+
 def update_where(
     df: DataFrame,
     predicate: Column,

@@ -147,3 +147,17 @@ def test_records_without_their_key_are_not_applied(spark):
     versions = W.sales_versions(W.sales_records(inbox))
     assert versions.filter("deal_id IS NULL").count() == 0
     assert versions.count() == len({r[0] for r in rows if r[3] == "sales_op" and r[12] is not None})
+
+
+def test_applying_to_an_existing_table_equals_one_pass(spark):
+    rows = make_inbox(500, seed=9)
+    inbox = spark.createDataFrame(rows, INBOX)
+    early = [r for r in rows if r[1] <= 2]
+    late = [r for r in rows if r[1] > 2]
+    for kind, apply in (("mql_candidate", W.apply_mql), ("lp_lead", W.apply_lp)):
+        table = apply(None, W.records_of(spark.createDataFrame(early, INBOX), kind))
+        # Redeliveries of early records are dropped before they reach the table.
+        later = W.records_of(spark.createDataFrame(late, INBOX), kind)
+        after = apply(table, later)
+        once = apply(None, W.records_of(inbox, kind))
+        assert sorted(map(tuple, after.collect())) == sorted(map(tuple, once.collect())), kind
