@@ -7,7 +7,6 @@ top-k followed by a merge of k rows per partition, never a full sort.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -154,12 +153,13 @@ def _dot(a: Column, b: Column) -> Column:
 def cosine_distance_to(vec_col: str, query: Sequence[float]) -> tuple[Column, Column]:
     """(distance, usable): 1 - cos(vec, query) in double precision, and whether vec is comparable."""
     q = [float(x) for x in query]
-    qnorm = math.sqrt(sum(x * x for x in q))
+    qq = sum(x * x for x in q)
     v = F.col(vec_col).cast("array<double>")
     qa = F.array(*[F.lit(x) for x in q])
-    norm = F.sqrt(_dot(v, v))
-    usable = (F.size(v) == len(q)) & (norm > 0) & F.lit(qnorm > 0)
-    dist = F.lit(1.0) - _dot(v, qa) / (norm * F.lit(qnorm if qnorm > 0 else 1.0))
+    vv = _dot(v, v)
+    usable = (F.size(v) == len(q)) & (vv > 0) & F.lit(qq > 0)
+    # sqrt(|v|^2 |q|^2) rather than |v| |q|: a vector's distance to itself is then exactly 0.
+    dist = F.lit(1.0) - _dot(v, qa) / F.sqrt(vv * F.lit(qq if qq > 0 else 1.0))
     return dist, usable
 
 
