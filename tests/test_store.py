@@ -166,3 +166,13 @@ def test_stored_statistics_cover_published_tables(spark, data_dir):
     stored = sorted(map(tuple, store.read_path(store.meta()["table_stats"]).collect()))
     published = {n: store.read(n) for n in K.LISTED}
     assert stored == sorted(map(tuple, table_stats(published).collect()))
+
+
+def test_jdbc_reader_arguments(spark):
+    from cutover.sources.tables import quote_ident, read_jdbc
+
+    assert quote_ident("BP_verification_notes") == '"BP_verification_notes"'
+    assert quote_ident('a"b') == '"a""b"'
+    # A partitioned read needs its bounds; the check runs before any connection is made.
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:postgresql://db.invalid/x", "t", ["id"], partition_column="id")
