@@ -38,6 +38,14 @@ def merge_accounting_deals(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.merge_accounting("pipedrive_id", deals, keys)
 
 
+def deal_discarded_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal-source rows whose id matches no CRM deal's business key, as the deal merge skips them."""
+    deals = read_table(spark, base_dir, "crm_deals").select(F.col("pipedrive_id").alias("_key"))
+    sources = read_table(spark, base_dir, "deal_sources")
+    missed = sources.join(deals, sources["id"] == deals["_key"], "left_anti")
+    return missed.select("id", "title", "updated_at")
+
+
 def deal_fidelity(merged: DataFrame, sources: DataFrame) -> DataFrame:
     return M.merge_fidelity(merged, sources, "pipedrive_id", "id", DEAL_MERGE_COLUMNS)
 

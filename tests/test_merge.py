@@ -134,3 +134,8 @@ def test_sf_slice_counts(spark, data_dir):
     base = spark.read.parquet(f"{data_dir}/chief_profiles.parquet")
     assert merged.count() == base.count()
     assert merged.columns == base.columns
+
+
+def test_discarded_listings_match_the_counts(spark, data_dir):
+    assert D.deal_discarded_keys(spark, data_dir).count() == D.merge_accounting_deals(spark, data_dir).first()["discarded"]
+    assert P.merge_discarded_keys(spark, data_dir).count() == P.merge_accounting_profiles(spark, data_dir).first()["discarded"]
