@@ -27,7 +27,7 @@ def new_folder(spark: SparkSession, kind: str) -> str:
 def stored(df: DataFrame, kind: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, which cuts its lineage."""
     path = new_folder(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from cutover.llm import language_id, multiset_hash, rank_codec, text_divergence
 from cutover.llm.batches import in_fold
+from cutover.llm.lattice_scores import score_documents
+from cutover.llm.packing import pack_documents
 from cutover.llm.pieces import tokenizer_file
 from cutover.llm.simhash import near_duplicates
 from cutover.llm.token_counts import token_count
 from cutover.llm.token_files import read_token_files, write_token_files
+from cutover.llm.warc import read_archives, write_archives
 from cutover.sources.tables import read_table
 
 
@@ -82,3 +85,25 @@ def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     counted = docs.select("doc_id", "text", token_count(docs, tokenizer_file("byte_bpe_50k.json")).alias("n_tokens"))
     n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def lattice_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log10 probability of every document under a subword lattice learnt from six sevenths of them."""
+    docs = read_table(spark, base_dir, "documents")
+    return score_documents(docs, in_fold(F.col("doc_id"), 7, 2), tokenizer_file("piece_bpe_32k.model"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 1,024 tokens: the place and checksum of every piece."""
+    pieces = pack_documents(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def web_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to web archives, repeated payloads as revisits, and list the records read back."""
+    folder = write_archives(read_table(spark, base_dir, "pages"))
+    columns = "record_id string, record_type string, refers_to string, payload_digest string, payload_bytes long"
+    page = lambda record: F.regexp_extract(record, "^<urn:page:(-?[0-9]+)>$", 1).cast("long")
+    return read_archives(spark, folder, columns).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
