@@ -143,14 +143,15 @@ def write_token_files(
             return
         part = TaskContext.get().partitionId()
         count = tokens = 0
-        least, most = batch.column("doc_id")[0].as_py(), None
+        least = most = None
         with create(folder, f"part-{part:06d}", ".zst") as (out, uri):
             writer = TokenFileWriter(out, width)
             while batch is not None:
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch, "text")):
                     ids = np.concatenate([np.frombuffer(encode_text(tokenizer, text), "<u4"), end])
                     writer.add(doc_id, ids)
-                    count, tokens, most = count + 1, tokens + len(ids), doc_id
+                    count, tokens = count + 1, tokens + len(ids)
+                    least, most = doc_id if least is None else least, doc_id
                 batch = next(batches, None)
             writer.close()
         yield pa.RecordBatch.from_pylist(
