@@ -24,6 +24,8 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cutover.functions.times import wall_time
+
 ANCHORS = 241
 WINDOW_DAYS = 31
 MIN_DAYS = 3
@@ -62,8 +64,8 @@ def active_intervals(
     day = F.to_date(F.col(day_col))
     visits = views.filter(
         F.col(entity).isNotNull()
-        & (F.col(day_col) >= F.lit(datetime.datetime.combine(lookback, datetime.time())))
-        & (F.col(day_col) < F.lit(datetime.datetime.combine(last + datetime.timedelta(days=1), datetime.time())))
+        & (F.col(day_col) >= wall_time(lookback))
+        & (F.col(day_col) < wall_time(last + datetime.timedelta(days=1)))
     ).select(F.col(entity).alias("entity"), day.alias("d"))
     per = visits.groupBy("entity").agg(F.array_sort(F.collect_set("d")).alias("dates"))
     per = per.filter(F.size("dates") >= min_days)
@@ -165,21 +167,21 @@ def active_share_monthly(
     months = both.groupBy("m").agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.sum("_new").alias("_new"))
     # One row per month, so this running total is over a small table.
     running = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    months = months.withColumn("total_companies", F.sum("_new").over(running).cast("bigint"))
+    months = months.withColumn("total_startups", F.sum("_new").over(running).cast("bigint"))
     out = months.filter(F.col("_n").isNotNull())
     share = F.when(
-        F.col("total_companies") > 0,
+        F.col("total_startups") > 0,
         F.round(
             F.col("_s").cast("decimal(18,0)")
-            / (F.col("_n").cast("decimal(18,0)") * F.col("total_companies").cast("decimal(18,0)")),
+            / (F.col("_n").cast("decimal(18,0)") * F.col("total_startups").cast("decimal(18,0)")),
             7,
         ),
     )
     return out.select(
         month_label("m").alias("month"),
-        _mean("_s", "_n", 7, 17).alias("avg_active_companies"),
-        "total_companies",
-        share.cast("decimal(17,7)").alias("active_share"),
+        _mean("_s", "_n", 7, 38).alias("avg_active_users"),
+        "total_startups",
+        share.cast("decimal(38,7)").alias("percent_active"),
     )
 
 
@@ -235,3 +237,67 @@ def engagement_by_profile(views: DataFrame, entity: str = "chief_id") -> DataFra
         F.min("created_at").alias("first_seen_at"),
         F.max("created_at").alias("last_seen_at"),
     )
+
+
+# The first word found in a user agent names its device or browser.
+DEVICES = [("iPad", "tablet"), ("Tablet", "tablet"), ("Mobile", "mobile")]
+BROWSERS = [("Edg", "edge"), ("Firefox", "firefox"), ("Chrome", "chrome"), ("Safari", "safari")]
+PROFILE_PAGES = "/executivos/"
+
+
+def first_match(text: str, marks, default: str) -> F.Column:
+    """The label of the first ``(mark, label)`` whose mark the text contains, case counting."""
+    return F.coalesce(*[F.when(F.col(text).contains(mark), F.lit(label)) for mark, label in marks], F.lit(default))
+
+
+def page_view_summary(views: DataFrame) -> DataFrame:
+    """Per day: views, profile-page views, visiting companies, and views by device and browser."""
+    rows = views.filter("created_at is not null").select(
+        F.to_date("created_at").alias("period"),
+        F.col("path").startswith(PROFILE_PAGES).alias("profile_page"),
+        "startup_id",
+        first_match("user_agent", DEVICES, "desktop").alias("device"),
+        first_match("user_agent", BROWSERS, "other").alias("browser"),
+    )
+    return rows.groupBy("period").agg(
+        F.count(F.lit(1)).alias("total_views"),
+        F.count_if("profile_page").alias("chief_profile_views"),
+        F.count_distinct("startup_id").alias("unique_startup_visitors"),
+        *[F.count_if(F.col("device") == name).alias(f"views_{name}") for name in ("desktop", "mobile", "tablet")],
+        *[F.count_if(F.col("browser") == name).alias(f"browser_{name}") for name in ("chrome", "safari", "firefox", "edge", "other")],
+    )
+
+
+def profile_engagement(profiles: DataFrame, views: DataFrame, versions: DataFrame, as_of) -> DataFrame:
+    """Per profile: visits in the 31 days up to ``as_of``, last view, last save and latest status change.
+
+    Each log is aggregated per profile before the join, with partial aggregates, so
+    a profile with many rows loads no single task. Rows dated after ``as_of`` are ignored.
+    """
+    last = _date(as_of)
+    until = F.col("created_at") < wall_time(last + datetime.timedelta(days=1))
+    recent = F.col("created_at") >= wall_time(last - datetime.timedelta(days=30))
+    seen = views.filter(until & F.col("chief_id").isNotNull()).groupBy(F.col("chief_id").alias("id")).agg(
+        F.count_if(recent).alias("views"),
+        F.count_distinct(F.when(recent, F.to_date("created_at"))).alias("visit_days"),
+        F.max("created_at").alias("last_view_at"),
+    )
+    saved = version_meta(versions).filter(until & (F.col("event") == "update")).groupBy(F.col("item_id").alias("id"))
+    latest = F.max(F.struct("created_at", F.col("id").alias("version"), "status_para")).alias("latest")
+    changed = status_transitions(versions).filter(until).groupBy(F.col("item_id").alias("_item")).agg(latest)
+    return (
+        profiles.select("id")
+        .join(seen, "id", "left")
+        .join(saved.agg(F.max("created_at").alias("last_saved_at")), "id", "left")
+        .join(changed.withColumnRenamed("_item", "id"), "id", "left")
+        .select(
+            F.col("id").alias("chief_id"),
+            F.coalesce("views", F.lit(0)).cast("bigint").alias("views"),
+            F.coalesce("visit_days", F.lit(0)).cast("bigint").alias("visit_days"),
+            (F.coalesce("visit_days", F.lit(0)) >= MIN_DAYS).alias("is_engaged"),
+            "last_view_at",
+            "last_saved_at",
+            F.col("latest.status_para").alias("last_status"),
+            F.col("latest.created_at").alias("last_status_at"),
+        )
+    )

@@ -76,22 +76,16 @@ def nest_children(
     )
 
 
-def account_rollup(companies: DataFrame, links: DataFrame, ads: DataFrame, company_key: str = "company_id") -> DataFrame:
-    """Per company: linked accounts, total ads and active ads.
+def account_rollup(companies: DataFrame, ads: DataFrame) -> DataFrame:
+    """Per company: distinct linked accounts, total job ads and active ones.
 
-    Each child table is aggregated on its own first, then joined to the
-    companies, so no join multiplies ads by accounts.
+    Accounts are counted in the company's own list and ads per company before
+    the join, so neither multiplies the other. A status is active whatever its
+    case and outer spaces.
     """
-    acc = links.groupBy(company_key).agg(F.count_distinct("account_id").alias("accounts"))
-    ad = ads.groupBy(company_key).agg(
-        F.count(F.lit(1)).alias("ads_total"),
-        F.count_if(F.col("is_active")).alias("ads_active"),
-    )
-    out = companies.join(acc, company_key, "left").join(ad, company_key, "left")
-    return out.select(
-        company_key,
-        *[c for c in companies.columns if c != company_key],
-        F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"),
-        F.coalesce("ads_total", F.lit(0)).cast("bigint").alias("ads_total"),
-        F.coalesce("ads_active", F.lit(0)).cast("bigint").alias("ads_active"),
+    active = F.lower(F.trim("status")) == "active"
+    counted = ads.filter("company_id is not null").groupBy(F.col("company_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("ads_total"), F.count_if(active).alias("ads_active")
     )
+    accounts = F.coalesce(F.array_size(F.array_distinct(F.array_compact("account_ids"))), F.lit(0)).cast("bigint")
+    return companies.select("id", "name", accounts.alias("accounts")).join(counted, "id", "left").fillna(0, ["ads_total", "ads_active"])

@@ -2,16 +2,16 @@
 
 Upserts are kept in a *summary state*: per key, the earliest record's
 insert-only fields, the latest record's update fields (each in a struct led by
-the record's order key) and the number of records applied. Merging a batch
-into the state is a union followed by ``min``/``max``/``sum`` per key. That
-merge is associative and commutative, so:
+the record's order key) and the number of records applied. Summaries combine by
+``min``/``max``/``sum`` per key, in any order and grouping, so:
 
 * applying records one at a time in order, applying them all at once, and
   applying batches in any order all give the same table;
 * the aggregation is partial on the map side, so a key that receives a large
   share of the records does not gather them in one task.
 
-Redelivered copies are removed by delivery id before counting.
+Redelivered copies are removed by delivery id before counting. An existing
+table is updated by ``upsert_rows``, which touches only the batch's keys.
 """
 
 from __future__ import annotations
@@ -65,12 +65,9 @@ def summarize(
     )
 
 
-def merge_summaries(state: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine two summaries; the result equals summarising both record sets together."""
-    if state is None:
-        return batch
-    both = state.unionByName(batch)
-    return both.groupBy(*keys, SOLO).agg(
+def combine_summaries(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine summaries stacked in one frame; the result equals summarising all their records together."""
+    return states.groupBy(*keys, SOLO).agg(
         F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").cast("bigint").alias("_n")
     )
 
@@ -116,31 +113,38 @@ def render_counter(
     return state.select(*[fields[c].alias(c) for c in columns])
 
 
-def state_from_table(
+def upsert_rows(
     table: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
-    first_cols: Sequence[str],
-    last_cols: Sequence[str],
-    count_col: str,
-    time_col: str,
-    order_cols: Sequence[str],
+    taken: Sequence[str],
+    added: Sequence[str] = (),
 ) -> DataFrame:
-    """The summary state of an existing upsert table, so new batches can be merged into it.
+    """``table`` after upserting ``rows``, one per key: new keys are inserted, others updated.
 
-    Existing rows carry no delivery id; theirs is taken as the smallest
-    possible, so at equal times the table's first values stay first. The
-    order key's first field is the record time, its second the delivery id.
+    An update takes the columns ``taken`` from the new row and adds the counts
+    ``added`` to the table's. Every other column keeps its value, also those
+    that ``rows`` doesn't have, which are NULL in inserted rows. Rows without
+    a match in ``rows`` stay as they are. Keys with a NULL part match nothing.
     """
-    lowest = F.lit(-(2**63)).cast("bigint")
-    first_o = F.struct(F.col("created_at").alias(order_cols[0]), lowest.alias(order_cols[1]))
-    last_o = F.struct(F.col("updated_at").alias(order_cols[0]), lowest.alias(order_cols[1]))
-    return table.select(
-        *keys,
-        F.lit(None).cast("bigint").alias(SOLO),
-        F.struct(first_o.alias(ORDER), *[F.col(c) for c in first_cols]).alias("_first"),
-        F.struct(last_o.alias(ORDER), *[F.col(c) for c in last_cols]).alias("_last"),
-        F.col(count_col).cast("bigint").alias("_n"),
-    )
+    old = table.select(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)], F.struct("*").alias("_old"))
+    new = rows.select(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)], F.struct("*").alias("_new"))
+    both = old.join(new, [f"_k{i}" for i in range(len(keys))], "full_outer")
+    out = []
+    for c in table.columns:
+        was = F.col(f"_old.`{c}`")
+        now = F.col(f"_new.`{c}`") if c in rows.columns else F.lit(None)
+        updated = now if c in taken else was + now if c in added else was
+        value = F.when(F.col("_old").isNull(), now).when(F.col("_new").isNull(), was).otherwise(updated)
+        out.append(value.cast(table.schema[c].dataType).alias(c))
+    return both.select(*out)
+
+
+def not_yet_applied(table: DataFrame, records: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
+    """Records later than the last update of their key's row, so that applying a batch again changes nothing."""
+    last = table.groupBy(*keys).agg(F.max("updated_at").alias("_updated"))
+    known = records.join(last, list(keys), "left")
+    return known.filter(F.col("_updated").isNull() | (F.col(time_col) > F.col("_updated"))).drop("_updated")
 
 
 def update_where(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutover.operators import activity as A
 from cutover.operators import govern as G
+from cutover.operators import reshape as R
+from cutover.plans.consolidation import store_for
 from cutover.sources.store import replace_table
 from cutover.sources.tables import read_table
 
@@ -22,6 +24,29 @@ def rolling_actives_monthly(spark: SparkSession, base_dir: str, as_of=ACTIVES_AS
     return A.rolling_actives_monthly(read_table(spark, base_dir, "page_views"), "chief_id", as_of)
 
 
+def active_share_monthly(spark: SparkSession, base_dir: str, as_of=ACTIVES_AS_OF) -> DataFrame:
+    """Monthly mean of active companies and its share of all companies signed up by then."""
+    return A.active_share_monthly(read_table(spark, base_dir, "page_views"), read_table(spark, base_dir, "companies"), as_of)
+
+
+def account_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linked accounts and job ads of every company."""
+    return R.account_rollup(read_table(spark, base_dir, "companies"), read_table(spark, base_dir, "job_ads"))
+
+
+def page_view_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recompute the stored daily traffic summary and replace it whole."""
+    fresh = A.page_view_summary(read_table(spark, base_dir, "page_views"))
+    return replace_table(store_for(spark, base_dir, "summaries"), "page_view_summary", fresh, fresh.dtypes)
+
+
+def engagement_refresh(spark: SparkSession, base_dir: str, as_of=ACTIVES_AS_OF) -> DataFrame:
+    """Recompute the stored engagement of every profile and replace it whole."""
+    tables = [read_table(spark, base_dir, name) for name in ("chief_profiles", "page_views", "audit_versions")]
+    fresh = A.profile_engagement(*tables, as_of)
+    return replace_table(store_for(spark, base_dir, "summaries"), "profile_engagement", fresh, fresh.dtypes)
+
+
 def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile status changes, from and to, out of the audit log's diffs."""
     return A.status_transitions(read_table(spark, base_dir, "audit_versions"))
@@ -59,7 +84,5 @@ ACTIVES_SUMMARY = [("month", "string"), ("avg_active_users", "decimal(7,2)")]
 
 def actives_refresh(spark: SparkSession, base_dir: str, as_of=ACTIVES_AS_OF) -> DataFrame:
     """Recompute the stored monthly actives summary and replace it whole."""
-    from cutover.plans.consolidation import store_for
-
     fresh = rolling_actives_monthly(spark, base_dir, as_of)
-    return replace_table(store_for(spark, base_dir, "summaries"), "chiefs_actives_monthly_avg", fresh, ACTIVES_SUMMARY)
+    return replace_table(store_for(spark, base_dir, "summaries"), "actives_monthly", fresh, ACTIVES_SUMMARY)

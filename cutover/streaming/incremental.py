@@ -15,6 +15,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cutover.functions.times import wall_time
 from cutover.sources.store import TableStore
 
 WATERMARK = "watermark"
@@ -28,7 +29,7 @@ def _ts(value) -> datetime.datetime:
 
 def changed_since(source: DataFrame, watermark, updated: str = "updated_at", created: str = "created_at") -> DataFrame:
     """Rows changed at or after ``watermark`` (pushable form of the coalesce predicate)."""
-    w = F.lit(_ts(watermark))
+    w = wall_time(watermark)
     return source.filter((F.col(updated) >= w) | (F.col(updated).isNull() & (F.col(created) >= w)))
 
 

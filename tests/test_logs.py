@@ -1,4 +1,4 @@
-"""Monitoring reports on built log rows."""
+"""Monitoring reports on built rows."""
 
 import datetime
 
@@ -8,35 +8,35 @@ T = datetime.datetime(2024, 1, 1, 12, 0, 0)
 
 
 def test_top_statements_rounding_clamp_and_text(spark):
-    # Statement log rows made up for the test.
-    ex = spark.createDataFrame(
-        [("db", "u", "select  1\n from   t", 1.04), ("db", "u", "select  1\n from   t", 2.0),
-         ("db", "u", "x" * 400, 10.0), ("other", "u", "select 2", 99.0)],
-        "database string, user_name string, query string, exec_ms double",
+    # Statement statistics made up for the test.
+    row = lambda stat_id, database, total, query: (stat_id, database, "u", 2, total, total / 2, 1, 1, 1, query)
+    stats = spark.createDataFrame(
+        [row(1, "db", 3.04, "select  1\n from   t"), row(2, "db", 10.0, "x" * 400), row(3, "DB", 99.0, "select 2"), row(4, "db", 3.04, "tie")],
+        "stat_id long, database_name string, user_name string, calls long, total_exec_ms double, mean_exec_ms double, "
+        "rows_returned long, shared_blks_hit long, shared_blks_read long, query string",
     )
-    top = LG.top_statements(LG.statement_stats(ex), "db", n=0).collect()
-    assert len(top) == 1 and top[0]["query"] == "x" * 300
-    both = LG.top_statements(LG.statement_stats(ex), "db", n=500).collect()
-    assert [r["query"] for r in both][1] == "select 1 from t"
-    assert both[1]["total_ms"] == 3.0 and both[1]["mean_ms"] == 1.52 and both[1]["calls"] == 2
-
-
-SESSIONS = (
-    "session_id bigint, database string, backend_type string, user_name string, application_name string, "
-    "state string, backend_start timestamp_ntz, query_start timestamp_ntz, query string"
-)
+    [top] = LG.top_statements(stats, "db", n=0).collect()
+    assert top["query"] == "x" * 300
+    every = LG.top_statements(stats, "db", n=500).collect()
+    assert [r["query"] for r in every[1:]] == ["select 1 from t", "tie"]
+    assert (every[1]["total_ms"], every[1]["mean_ms"]) == (3.0, 1.52)
 
 
 def test_sessions(spark):
-    s = spark.createDataFrame(
-        [(1, "db", "client backend", "u", "web", "active", T, T + datetime.timedelta(minutes=5), "q"),
-         (2, "db", "client backend", "u", "web", "idle in transaction", T, None, "q"),
-         (3, "db", "autovacuum", "u", "web", "active", T, None, "q"),
-         (4, "x", "client backend", "u", "web", "active", T, None, "q")],
-        SESSIONS,
+    minutes = lambda n: T + datetime.timedelta(minutes=n)
+    columns = (
+        "pid long, database_name string, backend_type string, user_name string, application_name string, state string, "
+        "wait_event_type string, wait_event string, backend_start timestamp_ntz, query_start timestamp_ntz, query string"
+    )
+    sessions = spark.createDataFrame(
+        [(1, "db", "client backend", "u", "web", "idle in transaction", None, None, T, None, "a\n b"),
+         (2, "db", "client backend", "u", "web", "active", None, None, T, minutes(5), "q"),
+         (3, "db", "autovacuum", "u", "web", "active", None, None, T, None, "q"),
+         (4, "x", "client backend", "u", "web", "active", None, None, T, None, "q"),
+         (5, "db", "client backend", "u", "web", "active", None, None, T, minutes(1), "q")],
+        columns,
     )
-    now = T + datetime.timedelta(minutes=10)
-    ages = {r["session_id"]: r["age_seconds"] for r in LG.session_activity(s, "db", now).collect()}
-    assert ages == {1: 300.0, 2: 600.0}
-    summ = LG.connection_summary(s, "db").first()
-    assert (summ["total"], summ["active"], summ["idle_in_transaction"]) == (3, 2, 1)
+    rows = LG.session_activity(sessions, "db", minutes(10)).collect()
+    assert [(r["pid"], r["age"].total_seconds(), r["query"]) for r in rows] == [(5, 540, "q"), (2, 300, "q"), (1, 600, "a b")]
+    summary = LG.connection_summary(sessions, "db").first()
+    assert (summary["total"], summary["active"], summary["idle_in_transaction"]) == (3, 2, 1)

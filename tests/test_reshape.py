@@ -11,11 +11,10 @@ from cutover.sources.store import TableStore, replace_table
 
 
 def test_account_rollup_aggregates_before_joining(spark):
-    companies = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "company_id int, name string")
-    links = spark.createDataFrame([(1, 10), (1, 11), (1, 11), (2, 12)], "company_id int, account_id int")
-    ads = spark.createDataFrame([(1, True), (1, False), (1, True), (3, None)], "company_id int, is_active boolean")
-    out = {r["company_id"]: (r["accounts"], r["ads_total"], r["ads_active"]) for r in R.account_rollup(companies, links, ads).collect()}
-    assert out == {1: (2, 3, 2), 2: (1, 0, 0), 3: (0, 1, 0)}
+    companies = spark.createDataFrame([(1, "a", [10, 11, 11, None]), (2, "b", None), (3, "c", [])], "id int, name string, account_ids array<int>")
+    ads = spark.createDataFrame([(1, "Active "), (1, "closed"), (1, "active"), (3, None), (None, "active"), (9, "active")], "company_id int, status string")
+    out = {r["id"]: (r["accounts"], r["ads_total"], r["ads_active"]) for r in R.account_rollup(companies, ads).collect()}
+    assert out == {1: (2, 3, 2), 2: (0, 0, 0), 3: (0, 1, 0)}
 
 
 def test_nest_children_order_and_empty(spark):

@@ -4,6 +4,7 @@ import datetime
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cutover.operators import upsert as U
@@ -15,49 +16,73 @@ from cutover.streaming.inbox import InboxConsumer, inbox_stream, run_consumer
 DATA = os.environ["TEST_DATA_DIR"]
 
 
-def test_stream_replay_is_idempotent(spark):
-    inbox = spark.read.parquet(os.path.join(DATA, "sf0.01", "lead_webhooks.parquet"))
-    root = tempfile.mkdtemp(prefix="inbox-test-")
+def write_feed(inbox, root, files):
+    """One folder per arrival batch, each in several files."""
     feed = os.path.join(root, "feed")
     for b in sorted(r[0] for r in inbox.select("batch_id").distinct().collect()):
-        inbox.filter(F.col("batch_id") == b).write.parquet(os.path.join(feed, f"b{b:06d}"))
-    # A later batch redelivers a copy of an earlier delivery.
-    copy = inbox.orderBy("inbox_id").limit(3).withColumn("batch_id", F.lit(999).cast("bigint"))
-    copy.write.parquet(os.path.join(feed, "b000999"))
+        inbox.filter(F.col("batch_id") == b).repartition(files).write.parquet(os.path.join(feed, f"b{b:06d}"))
+    return feed
+
+
+def drain(spark, feed, schema, consumer, checkpoint, files_per_batch=8):
+    run_consumer(inbox_stream(spark, feed + "/*", schema, files_per_batch), consumer, checkpoint).awaitTermination()
+
+
+TABLES = {
+    "mql": (
+        lambda rows: W.mql_summary(rows.filter("kind = 'mql_candidate'")),
+        lambda states: U.combine_summaries(states, W.MQL_KEYS),
+        W.mql_render,
+        lambda inbox: W.mql_render(W.mql_summary(W.records_of(inbox, "mql_candidate"))),
+    ),
+    "leads": (
+        lambda rows: W.lp_summary(rows.filter("kind = 'lp_lead'")),
+        lambda states: U.combine_summaries(states, [W.LP_KEY]),
+        W.lp_render,
+        lambda inbox: W.lp_render(W.lp_summary(W.records_of(inbox, "lp_lead"))),
+    ),
+    "sales": (W.sales_rows, None, W.sales_versions, lambda inbox: W.sales_versions(W.sales_records(inbox))),
+}
+
+
+@pytest.mark.parametrize("table", sorted(TABLES))
+def test_a_batch_split_over_micro_batches_is_applied_whole(spark, table):
+    inbox = spark.read.parquet(os.path.join(DATA, "sf0.01", "lead_webhooks.parquet"))
+    some = [r[0] for r in inbox.select("batch_id").distinct().orderBy("batch_id").limit(1).collect()]
+    inbox = inbox.filter(F.col("batch_id").isin(some))
+    prepare, combine, render, expected = TABLES[table]
+    root = tempfile.mkdtemp(prefix="inbox-test-")
+    feed = write_feed(inbox, root, files=12)
+    # A later batch redelivers copies of earlier deliveries.
+    inbox.orderBy("inbox_id").limit(3).withColumn("batch_id", F.lit(999).cast("bigint")).write.parquet(os.path.join(feed, "b000999"))
     store = TableStore(spark, os.path.join(root, "store"))
-    consumer = InboxConsumer(
-        store, "lp_leads",
-        lambda rows: W.lp_summary(rows.filter(F.col("kind") == "lp_lead")),
-        lambda state, batch: U.merge_summaries(state, batch, [W.LP_KEY]),
-    )
-    run_consumer(inbox_stream(spark, feed + "/*", inbox.schema), consumer, os.path.join(root, "ck")).awaitTermination()
-    first = sorted(map(tuple, W.lp_render(consumer.state()).collect()))
+    consumer = InboxConsumer(store, table, prepare, combine)
+    drain(spark, feed, inbox.schema, consumer, os.path.join(root, "ck"), files_per_batch=1)
+    want = sorted(map(tuple, expected(inbox).collect()))
+    assert sorted(map(tuple, render(consumer.state()).collect())) == want
     seq = store.manifest()["seq"]
-    run_consumer(inbox_stream(spark, feed + "/*", inbox.schema), consumer, os.path.join(root, "ck2")).awaitTermination()
+    drain(spark, feed, inbox.schema, consumer, os.path.join(root, "ck-lost"))
     assert store.manifest()["seq"] == seq
-    batch = sorted(map(tuple, W.lp_render(W.lp_summary(W.records_of(inbox, "lp_lead"))).collect()))
-    assert first == batch
+    assert sorted(map(tuple, render(consumer.state()).collect())) == want
 
 
-def test_append_state_compacts(spark):
+def test_a_small_batch_writes_only_its_own_rows(spark):
     inbox = spark.read.parquet(os.path.join(DATA, "sf0.01", "lead_webhooks.parquet"))
-    root = tempfile.mkdtemp(prefix="inbox-compact-")
-    feed = os.path.join(root, "feed")
-    for b in sorted(r[0] for r in inbox.select("batch_id").distinct().collect()):
-        inbox.filter(F.col("batch_id") == b).write.parquet(os.path.join(feed, f"b{b:06d}"))
-    store = TableStore(spark, os.path.join(root, "store"))
-    consumer = InboxConsumer(
-        store, "sales",
-        W.sales_rows,
-        None,
-        compact_after=2,
-    )
-    run_consumer(inbox_stream(spark, feed + "/*", inbox.schema, files_per_batch=1), consumer, os.path.join(root, "ck")).awaitTermination()
-    tables = store.tables()
-    assert len(tables["sales__applied"]) <= 2 and len(tables["sales__state"]) <= 2
-    got = sorted(map(tuple, W.sales_versions(consumer.state()).collect()))
-    want = sorted(map(tuple, W.sales_versions(W.sales_records(inbox)).collect()))
-    assert got == want
+    store = TableStore(spark, tempfile.mkdtemp(prefix="inbox-small-"))
+    consumer = InboxConsumer(store, "leads", *TABLES["leads"][:2], compact_after=3)
+    few = [r[0] for r in inbox.filter("kind = 'lp_lead'").select("inbox_id").distinct().orderBy("inbox_id").limit(9).collect()]
+    consumer.process(inbox.filter(~F.col("inbox_id").isin(few)), 0)
+    for epoch, one in enumerate(few[:2], 1):
+        before = store.tables()
+        consumer.process(inbox.filter(F.col("inbox_id") == one), epoch)
+        for name, paths in store.tables().items():
+            assert paths[:-1] == before[name]
+            assert store.read_path(paths[-1]).count() == 1
+    for epoch, one in enumerate(few[2:], 3):
+        consumer.process(inbox.filter(F.col("inbox_id") == one), epoch)
+    assert all(len(paths) <= 6 for paths in store.tables().values())
+    want = sorted(map(tuple, TABLES["leads"][3](inbox).collect()))
+    assert sorted(map(tuple, W.lp_render(consumer.state()).collect())) == want
 
 
 def test_incremental_load_law(spark):

@@ -70,7 +70,8 @@ def test_batches_in_any_order_give_the_same_state(spark):
     whole = W.lp_render(W.lp_summary(recs)).collect()
     state = None
     for b in [3, 1, 4, 2]:
-        state = U.merge_summaries(state, W.lp_summary(recs.filter(F.col("batch_id") == b)), [W.LP_KEY])
+        one = W.lp_summary(recs.filter(F.col("batch_id") == b))
+        state = one if state is None else U.combine_summaries(state.unionByName(one), [W.LP_KEY])
     assert sorted(map(tuple, W.lp_render(state).collect())) == sorted(map(tuple, whole))
 
 
@@ -149,15 +150,39 @@ def test_records_without_their_key_are_not_applied(spark):
     assert versions.count() == len({r[0] for r in rows if r[3] == "sales_op" and r[12] is not None})
 
 
+def split_by_time(rows):
+    cut = sorted(r[2] for r in rows)[len(rows) // 2]
+    return [r for r in rows if r[2] < cut], [r for r in rows if r[2] >= cut]
+
+
 def test_applying_to_an_existing_table_equals_one_pass(spark):
     rows = make_inbox(500, seed=9)
-    inbox = spark.createDataFrame(rows, INBOX)
-    early = [r for r in rows if r[1] <= 2]
-    late = [r for r in rows if r[1] > 2]
-    for kind, apply in (("mql_candidate", W.apply_mql), ("lp_lead", W.apply_lp)):
-        table = apply(None, W.records_of(spark.createDataFrame(early, INBOX), kind))
-        # Redeliveries of early records are dropped before they reach the table.
-        later = W.records_of(spark.createDataFrame(late, INBOX), kind)
-        after = apply(table, later)
-        once = apply(None, W.records_of(inbox, kind))
-        assert sorted(map(tuple, after.collect())) == sorted(map(tuple, once.collect())), kind
+    early, late = split_by_time(rows)
+    for kind, summary, render, apply in (
+        ("mql_candidate", W.mql_summary, W.mql_render, W.apply_mql),
+        ("lp_lead", W.lp_summary, W.lp_render, W.apply_lp),
+    ):
+        records = lambda part: W.records_of(spark.createDataFrame(part, INBOX), kind)
+        after = apply(render(summary(records(early))), records(late))
+        once = sorted(map(tuple, render(summary(records(rows))).collect()))
+        assert sorted(map(tuple, after.collect())) == once, kind
+        assert sorted(map(tuple, apply(after, records(late)).collect())) == once, kind
+
+
+def test_an_upsert_leaves_other_rows_and_columns_alone(spark):
+    rows = make_inbox(300, seed=4)
+    early, late = split_by_time(rows)
+    leads = W.lp_render(W.lp_summary(W.records_of(spark.createDataFrame(early, INBOX), "lp_lead")))
+    leads = leads.withColumns({"status": F.lit("contatado"), "owner": F.lit("ana")})  # edited by people
+    nothing = W.records_of(spark.createDataFrame([], INBOX), "lp_lead")
+    assert sorted(map(tuple, W.apply_lp(leads, nothing).collect())) == sorted(map(tuple, leads.collect()))
+    after = {r["dedupe_key"]: r for r in W.apply_lp(leads, W.records_of(spark.createDataFrame(late, INBOX), "lp_lead")).collect()}
+    known = {r["dedupe_key"] for r in leads.collect()}
+    assert {(r["status"], r["owner"]) for key, r in after.items() if key in known} == {("contatado", "ana")}
+    assert {(r["status"], r["owner"]) for key, r in after.items() if key not in known} <= {("novo", None)}
+
+    candidates = W.mql_render(W.mql_summary(W.records_of(spark.createDataFrame(early, INBOX), "mql_candidate")))
+    candidates = candidates.withColumn("is_active", F.lit(False))
+    touched = {(r[5], r[6]) for r in late if r[3] == "mql_candidate"}
+    after = W.apply_mql(candidates, W.records_of(spark.createDataFrame(late, INBOX), "mql_candidate")).collect()
+    assert all(r["is_active"] == ((r["cnpj"], r["person_name"]) in touched) for r in after)
