@@ -379,9 +379,13 @@ def reconcile_counts(
     sources: Mapping[str, DataFrame],
     targets: Mapping[str, DataFrame],
     names: Sequence[str],
+    source_rows: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Per table: source and target row counts, drift both ways, and one verdict.
 
+    ``source_rows`` gives the sources' counts if they were taken before; otherwise
+    the sources are counted.
+
     A count mismatch or a source-only column fails the verdict; a target-only
     column does not. Column lists come from the schemas, compared exactly.
     """
@@ -393,9 +397,11 @@ def reconcile_counts(
         s_cols, t_cols = sources[name].columns, targets[name].columns
         src_only = sorted(set(s_cols) - set(t_cols))
         tgt_only = sorted(set(t_cols) - set(s_cols))
-        s = sources[name].agg(F.count(F.lit(1)).alias("source_rows"), F.lit(None).cast("bigint").alias("target_rows"))
-        t = targets[name].agg(F.lit(None).cast("bigint").alias("source_rows"), F.count(F.lit(1)).alias("target_rows"))
-        both = s.unionByName(t).agg(F.max("source_rows").alias("source_rows"), F.max("target_rows").alias("target_rows"))
+        known = F.lit(source_rows[name] if source_rows else None).cast("bigint")
+        both = targets[name].agg(known.alias("source_rows"), F.count(F.lit(1)).alias("target_rows"))
+        if not source_rows:
+            s = sources[name].agg(F.count(F.lit(1)).alias("source_rows"), F.lit(None).cast("bigint").alias("target_rows"))
+            both = s.unionByName(both).agg(F.max("source_rows").alias("source_rows"), F.max("target_rows").alias("target_rows"))
         parts.append(
             both.select(
                 F.lit(name).alias("table_name"),

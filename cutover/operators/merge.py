@@ -11,6 +11,7 @@ in one task (unlike a window with ``row_number``).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from cutover.functions.keys import safe_bigint
+from cutover.sources.store import TableStore
+
+log = logging.getLogger(__name__)
 
 PRIO = "prio"
 
@@ -91,7 +95,7 @@ def dedup_by_priority(stacked: DataFrame, key: str) -> DataFrame:
 
 
 def _matched_winners(winners: DataFrame, target_ids: DataFrame, key: str, target_key: str) -> DataFrame:
-    keyed = winners.withColumn("_key", safe_bigint(key)).filter(F.col("_key").isNotNull())
+    keyed = keyed_winners(winners, key)
     ids = target_ids.select(F.col(target_key).alias("_key"))
     return keyed.join(ids, "_key", "left_semi")
 
@@ -158,11 +162,35 @@ def merge_enrichment(
     choosing between two different best rows, or between two text keys that
     reach the same target row.
     """
-    winners = resolve_priority(stacked, key)
+    return apply_winners(target, resolve_priority(stacked, key), key, cols, target_key, check)
+
+
+def apply_winners(
+    target: DataFrame, winners: DataFrame, key: str, cols: Sequence[str], target_key: str = "id", check: bool = True
+) -> DataFrame:
+    """``merge_enrichment`` from rows that ``resolve_priority`` chose before, perhaps staged."""
     if check:
         check_winners(winners, target, key, target_key)
-    keyed = winners.withColumn("_key", safe_bigint(key)).filter(F.col("_key").isNotNull())
-    return apply_updates(target, keyed, target_key, "_key", cols)
+    return apply_updates(target, keyed_winners(winners, key), target_key, "_key", cols)
+
+
+def keyed_winners(winners: DataFrame, key: str) -> DataFrame:
+    """Winning rows whose text key is a plain 64-bit number, with that number as ``_key``."""
+    return winners.withColumn("_key", safe_bigint(key)).filter(F.col("_key").isNotNull())
+
+
+def publish_merge(store: TableStore, version: str, name: str, merged: DataFrame, accounting: DataFrame, fidelity: DataFrame) -> DataFrame:
+    """Report a merge's key counts, check its fidelity, then publish it as a new version of ``name`` and return that.
+
+    The counts are logged and kept with the version. A merged row that differs from its source
+    row stops the merge before anything of ``name`` is written.
+    """
+    report = {**accounting.first().asDict(), **fidelity.first().asDict()}
+    log.info("merge into %s: %s", name, report)
+    if report["divergent"]:
+        raise MergeError(f"merge fidelity failed for {name}: {report}")
+    store.publish(version, {name: store.write(version, name, merged)}, meta={f"{name}.merge": report})
+    return store.read(name)
 
 
 def check_unique_key(df: DataFrame, key: str, what: str = "source") -> None:

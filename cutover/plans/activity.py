@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cutover.operators import activity as A
 from cutover.operators import govern as G
 from cutover.operators import reshape as R
-from cutover.plans.consolidation import store_for
-from cutover.sources.store import replace_table
+from cutover.sources.store import replace_table, store_for
 from cutover.sources.tables import read_table
 
 ACTIVES_AS_OF = "2025-12-31"

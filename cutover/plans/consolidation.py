@@ -9,8 +9,8 @@ Steps of one run (``reload``):
    checks agree even while the source keeps changing.
 3. Merge: the profile and deal merges run on the snapshot and are written as
    the published copies of ``chief_profiles`` and ``crm_deals``.
-4. Check before publishing: merge fidelity must be exact, counts and column
-   lists must match the snapshot. Next ids and per-column statistics are
+4. Check before publishing: merge fidelity must be exact, and the rows and columns of
+   the written files must match those read from the source, which were counted on the way. Next ids and per-column statistics are
    recorded with the version.
 5. Publish: one manifest switch makes all tables current together.
 
@@ -21,12 +21,11 @@ version, so a rerun after a stop equals one clean run.
 
 from __future__ import annotations
 
-import hashlib
-import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cutover.operators import checks as C
 from cutover.operators import merge as M
@@ -35,19 +34,11 @@ from cutover.operators.load import Gate
 from cutover.plans import deals as D
 from cutover.plans import integrity as I
 from cutover.plans import profiles as P
-from cutover.session import work_path
-from cutover.sources.store import TableStore
+from cutover.sources.store import TableStore, store_for
 from cutover.sources.tables import read_tables
 
 LISTED = I.CONSOLIDATED_TABLES
 
-# Source tables that are never loaded: mirrors, tables that arrive through the
-# merge instead, and short-lived tokens; plus mirror prefixes of two services.
-EXCLUDED = ["accounts", "companies", "chiefs_platform", "pipedrive_deals", "chiefs_ativos", "chiefs_todos", "mcp_refresh_tokens"]
-EXCLUDED_PREFIXES = ["ca_", "ac_"]
-# Names the target keeps for compatibility views; a table by that name stops the load.
-RESERVED = ["accounts", "companies", "chiefs_platform", "pipedrive_deals", "chiefs_ativos", "chiefs_todos"]
-
 SNAPSHOT = "snapshot"
 PUBLISHED = "tables"
 WRITE_THREADS = 8
@@ -57,16 +48,6 @@ class ReloadError(RuntimeError):
     """A check failed before publishing; the previous version stays current."""
 
 
-def default_gate(allow_unknown: bool = False) -> Gate:
-    return Gate(LISTED, EXCLUDED, EXCLUDED_PREFIXES, RESERVED, allow_unknown)
-
-
-def store_for(spark: SparkSession, base_dir: str, name: str = "consolidated") -> TableStore:
-    """The store of one source folder, below the session's shared checkpoint folder."""
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return TableStore(spark, work_path(spark, "cutover-store", f"{name}-{tag}"))
-
-
 def _parallel(fn, items):
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
         return list(pool.map(fn, items))
@@ -104,16 +85,20 @@ def reload(
     if mode not in ("merge", "load"):
         raise ValueError("mode must be 'merge' or 'load'")
     step = on_step or (lambda name: None)
-    gate = gate or default_gate()
+    gate = gate or Gate(LISTED)
     names = gate.check(sources.keys(), store.tables().keys())
     step("gated")
 
     version = store.begin()
 
+    read = {name: Observation() for name in names}
+
     def stage(name):
-        return name, store.write(version, f"{SNAPSHOT}/{name}", sources[name])
+        counted = sources[name].observe(read[name], F.count(F.lit(1)).alias("rows"))
+        return name, store.write(version, f"{SNAPSHOT}/{name}", counted)
 
     snap_paths = dict(_parallel(stage, names))
+    source_rows = {name: one.get["rows"] for name, one in read.items()}  # as read, whatever was written
     snap = {n: store.read_path(p) for n, p in snap_paths.items()}
     step("snapshot")
     # Tables the merge leaves as 1:1 copies are final now: start their statistics while the
@@ -146,7 +131,7 @@ def reload(
         checks.update({
             "next_ids": lambda: {r["table_name"]: r["next_id"] for r in C.key_high_water(published, I.ID_COLUMNS).collect()},
             "table_stats": lambda: C.table_stats({n: published[n] for n in merged_names}).collect() if merged_names else [],
-            "report": lambda: C.reconcile_counts(snap, published, names).collect(),
+            "report": lambda: C.reconcile_counts(sources, published, names, source_rows).collect(),
         })
         keys = list(checks)
         results = dict(zip(keys, _parallel(lambda k: checks[k](), keys)))
@@ -255,7 +240,7 @@ def merge_only(sources: Mapping[str, DataFrame], store: TableStore) -> DataFrame
 
 
 def validate(sources: Mapping[str, DataFrame], store: TableStore, names=LISTED) -> DataFrame:
-    """Compare sources with their published copies; writes nothing."""
+    """Compare sources with their published copies; writes nothing, and fails if a copy is missing."""
     published = {n: store.read(n) for n in names if n in store.tables()}
     return C.reconcile_counts(sources, published, names).select(
         "table_name", "source_rows", "target_rows", "status", "source_only_columns", "target_only_columns", "verdict"
@@ -268,10 +253,5 @@ def consolidation_reload(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def consolidation_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Compare each source table with its published copy (publishing a first copy if none exists)."""
-    store = store_for(spark, base_dir)
-    sources = read_tables(spark, base_dir, LISTED)
-    if not all(n in store.tables() for n in LISTED):
-        reload(sources, store)
-    return validate(sources, store)
-
+    """Compare each source table with the copy that the last reload published."""
+    return validate(read_tables(spark, base_dir, LISTED), store_for(spark, base_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cutover.operators import leads as L
 from cutover.operators import merge as M
 from cutover.operators import reshape as R
+from cutover.sources.store import TableStore, store_for
 from cutover.sources.tables import read_table
 
 # Columns the deal merge overwrites; three hold JSON text and are copied as stored.
@@ -23,8 +24,16 @@ def merge_deals(deals: DataFrame, sources: DataFrame, check: bool = True) -> Dat
 
 
 def deal_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``crm_deals`` with notes, files, origin and UTM source taken from matched source rows."""
-    return merge_deals(read_table(spark, base_dir, "crm_deals"), read_table(spark, base_dir, "deal_sources"))
+    """``crm_deals`` with notes, files, origin and UTM source taken from matched source rows, as a new published version."""
+    deals, sources = read_table(spark, base_dir, "crm_deals"), read_table(spark, base_dir, "deal_sources")
+    return run_deal_merge(store_for(spark, base_dir, "merges"), deals, sources)
+
+
+def run_deal_merge(store: TableStore, deals: DataFrame, sources: DataFrame) -> DataFrame:
+    """The whole merge job: merge, report, check, publish."""
+    merged = merge_deals(deals, sources)
+    accounting = M.merge_accounting("pipedrive_id", deals, deal_source_keys(sources))
+    return M.publish_merge(store, store.begin(), "crm_deals", merged, accounting, deal_fidelity(merged, sources))
 
 
 def deal_source_keys(sources: DataFrame) -> DataFrame:

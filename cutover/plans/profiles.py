@@ -16,6 +16,7 @@ from cutover.operators import reshape as R
 from cutover.operators import upsert as U
 from cutover.operators.load import TargetColumn
 from cutover.operators.load import align_to_target as align
+from cutover.sources.store import TableStore, store_for
 from cutover.sources.tables import read_table
 
 # Columns the profile merge overwrites on matched profiles.
@@ -80,8 +81,19 @@ def merge_profiles(profiles: DataFrame, sources: DataFrame, check: bool = True)
 
 
 def enrichment_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``chief_profiles`` with the eight enrichment columns of matched rows replaced."""
-    return merge_profiles(read_table(spark, base_dir, "chief_profiles"), read_table(spark, base_dir, "profile_sources"))
+    """``chief_profiles`` with the eight enrichment columns of matched rows replaced, as a new published version."""
+    profiles, sources = read_table(spark, base_dir, "chief_profiles"), read_table(spark, base_dir, "profile_sources")
+    return run_profile_merge(store_for(spark, base_dir, "merges"), profiles, sources)
+
+
+def run_profile_merge(store: TableStore, profiles: DataFrame, sources: DataFrame) -> DataFrame:
+    """The whole merge job: choose the winning rows once, merge, report, check, publish."""
+    version = store.begin()
+    winners = store.read_path(store.write(version, "winners", M.resolve_priority(stack_profile_sources(sources), "id")))
+    merged = M.apply_winners(profiles, winners, "id", ENRICHMENT_COLUMNS)
+    accounting = M.merge_accounting("id", profiles, winners.select(safe_bigint("id").alias("_key")))
+    fidelity = M.merge_fidelity(merged, M.keyed_winners(winners, "id"), "id", "_key", ENRICHMENT_COLUMNS)
+    return M.publish_merge(store, version, "chief_profiles", merged, accounting, fidelity)
 
 
 def profile_source_keys(sources: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -46,20 +47,28 @@ def build_session(app: str = "cutover", master: str | None = None, conf: dict |
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster this must name shared storage. Only when the session leaves it
-    unset (local runs and tests) is a fresh folder created and registered.
+    On a cluster the session must name it, and it must be on shared storage, as tasks
+    on other machines couldn't read a local folder. Only a local session that
+    leaves it unset (tests, trials) gets a fresh folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="cutover-ckpt-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", current)
+        current = _local_folder(spark.sparkContext.master)
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
 
 
+def _local_folder(master: str) -> str:
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError("spark.checkpoint.dir must name a folder on shared storage; it is unset")
+    folder = tempfile.mkdtemp(prefix="cutover-ckpt-")
+    log.warning("spark.checkpoint.dir is unset; using local folder %s", folder)
+    return folder
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), *parts)

@@ -20,12 +20,17 @@ Publishing assumes a single writer per store.
 from __future__ import annotations
 
 import datetime
+import hashlib
 import json
+import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutover.session import work_path
+
 MANIFESTS = "manifests"
 VERSIONS = "versions"
 
@@ -156,3 +161,17 @@ def replace_table(store: TableStore, name: str, df: DataFrame, columns) -> DataF
     path = store.write(version, name, typed)
     store.publish(version, {name: path})
     return store.read(name)
+
+
+def source_tag(base_dir: str) -> str:
+    """A short name for a source folder, the same from wherever the job is started.
+
+    Plain local paths are made absolute; URIs are kept as they are.
+    """
+    whole = base_dir if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", base_dir) else os.path.abspath(base_dir)
+    return hashlib.sha1(whole.rstrip("/").encode()).hexdigest()[:12]
+
+
+def store_for(spark: SparkSession, base_dir: str, name: str = "consolidated") -> TableStore:
+    """The store of one source folder, below the session's shared checkpoint folder."""
+    return TableStore(spark, work_path(spark, "cutover-store", f"{name}-{source_tag(base_dir)}"))

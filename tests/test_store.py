@@ -85,10 +85,74 @@ def test_reserved_name_stops_before_writing(spark, data_dir):
     v = store.begin()
     store.publish(v, {"companies": store.write(v, "companies", spark.range(2))})
     with pytest.raises(LoadGateError):
-        K.reload(read_tables(spark, data_dir, K.LISTED), store)
+        K.reload(read_tables(spark, data_dir, K.LISTED), store, Gate(K.LISTED, reserved=["companies"]))
     assert store.manifest()["seq"] == 1
 
 
+class LossyStore(TableStore):
+    """Loses rows of one table while writing it."""
+
+    def write(self, version, name, df):
+        return super().write(version, name, df.filter("id % 10 <> 0") if name.endswith("/page_views") else df)
+
+
+def test_a_short_write_stops_the_publish(spark, data_dir):
+    store = LossyStore(spark, new_store(spark).root)
+    with pytest.raises(K.ReloadError, match="page_views"):
+        K.reload(read_tables(spark, data_dir, K.LISTED), store)
+    assert store.manifest() is None
+
+
+def test_validation_writes_nothing_and_needs_a_published_copy(spark, data_dir):
+    from cutover.operators.checks import IntegrityError
+
+    store = new_store(spark)
+    sources = read_tables(spark, data_dir, K.LISTED)
+    with pytest.raises(IntegrityError):
+        K.validate(sources, store)
+    assert store.manifest() is None
+    K.reload(sources, store, mode="load")
+    before = store.manifest()
+    assert {r["verdict"] for r in K.validate(sources, store).collect()} == {"PASS"}
+    assert store.manifest() == before
+
+
+def test_merges_publish_a_new_version_with_their_counts(spark, data_dir, monkeypatch):
+    from cutover.operators import merge as M
+    from cutover.plans import deals as D
+    from cutover.plans import profiles as P
+
+    store = new_store(spark)
+    t = read_tables(spark, data_dir, ["chief_profiles", "profile_sources", "crm_deals", "deal_sources"])
+    for name, run, (target, source) in (
+        ("chief_profiles", P.run_profile_merge, (t["chief_profiles"], t["profile_sources"])),
+        ("crm_deals", D.run_deal_merge, (t["crm_deals"], t["deal_sources"])),
+    ):
+        merged = run(store, target, source)
+        report = store.meta()[f"{name}.merge"]
+        assert merged.count() == target.count() and report["divergent"] == 0 < report["checked"]
+        assert report["matched"] + report["discarded"] == report["source_keys"]
+        before = store.manifest()
+        with monkeypatch.context() as patched:  # a merge that leaves the old values
+            patched.setattr(M, "apply_updates", lambda target, *rest: target)
+            with pytest.raises(M.MergeError):
+                run(store, target, source)
+        assert store.manifest() == before
+
+
+def test_store_location_and_checkpoint_folder(monkeypatch, tmp_path):
+    from cutover import session
+    from cutover.sources.store import source_tag
+
+    here = source_tag("s3a://bucket/tables")
+    monkeypatch.chdir(tmp_path)
+    assert source_tag("s3a://bucket/tables/") == here
+    assert source_tag("tables") == source_tag(str(tmp_path / "tables"))
+    for master in ("spark://host:7077", "yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError):
+            session._local_folder(master)
+
+
 def test_lagging_counter_stops_publish(spark, data_dir):
     from cutover.operators.checks import IntegrityError
 
