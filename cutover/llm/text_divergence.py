@@ -53,7 +53,7 @@ MAX_REPEATED = 0.5
 MIN_LETTERS_JUDGED = 200
 MIN_WORDS_JUDGED = 100
 MAX_CLASS_DISTANCE = 0.28
-MAX_WORD_DISTANCE = 0.4
+MAX_WORD_DISTANCE = 0.33
 
 
 def class_histogram(text: str) -> np.ndarray:
