@@ -321,11 +321,10 @@ def integrity_audit(
         )
     rank = F.array_position(F.array(*[F.lit(s) for s in SEVERITY_ORDER]), F.col("severity"))
     report = union_all(parts).orderBy(rank, "table_name", "column_name")
-    if fail:
-        bad = report.filter((F.col("severity") == "HARD") & (F.col("bad") > 0)).limit(1).count()
-        if bad:
-            raise IntegrityError("hard integrity findings: duplicated key values")
-    return report
+    rows = report.collect()  # a row per rule
+    if fail and any(row["severity"] == "HARD" and row["bad"] for row in rows):
+        raise IntegrityError("hard integrity findings: duplicated key values")
+    return report.sparkSession.createDataFrame(rows, report.schema)
 
 
 def _stat_value(df: DataFrame, name: str) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions import finance as FN
-from cutover.operators.joins import bounded_broadcast
 
 MONEY = FN.MONEY
 
@@ -44,12 +43,10 @@ def classify_categories(categories: DataFrame) -> DataFrame:
 
 def _classified_events(events: DataFrame, categories: DataFrame) -> DataFrame:
     """Events with the class of their category; unknown or NULL categories drop out."""
-    cats = bounded_broadcast(
-        classify_categories(categories).select(
-            F.col("conta_azul_id").alias("_cat_id"),
-            F.col("nome").alias("_cat_nome"),
-            F.col("classificacao").alias("_cat_class"),
-        )
+    cats = classify_categories(categories).select(
+        F.col("conta_azul_id").alias("_cat_id"),
+        F.col("nome").alias("_cat_nome"),
+        F.col("classificacao").alias("_cat_class"),
     )
     return events.join(cats, events["categoria_uuid"] == cats["_cat_id"], "inner")
 
@@ -121,11 +118,8 @@ def monthly_commission(invoices: DataFrame, events: DataFrame, categories: DataF
         FN.json_money("raw_payload", "pago").alias("_pago"),
     )
     # Events of any category: cash receipts. Events of a centralised category: payouts.
-    cats = bounded_broadcast(
-        classify_categories(categories)
-        .filter(F.col("classificacao") == "centralizado")
-        .select(F.col("conta_azul_id").alias("_cat_id"), F.lit(True).alias("_central"))
-    )
+    central = classify_categories(categories).filter(F.col("classificacao") == "centralizado")
+    cats = central.select(F.col("conta_azul_id").alias("_cat_id"), F.lit(True).alias("_central"))
     ev = ev.join(cats, ev["categoria_uuid"] == cats["_cat_id"], "left")
     central = F.coalesce(F.col("_central"), F.lit(False))
     pagar = F.col("tipo") == "PAGAR"

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, NumericType
 
 from cutover.functions.keys import safe_bigint
 from cutover.sources.store import TableStore
@@ -179,6 +179,26 @@ def keyed_winners(winners: DataFrame, key: str) -> DataFrame:
     return winners.withColumn("_key", safe_bigint(key)).filter(F.col("_key").isNotNull())
 
 
+def field_changes(target: DataFrame, winners: DataFrame, key: str, cols: Sequence[str], target_key: str = "id") -> DataFrame:
+    """What a merge of ``winners`` would overwrite: a row per target row and column whose value changes.
+
+    Has the target key, ``field_name``, the winner's ``prio``, and the old and new value, as
+    text or, for numeric columns, as numbers; the pair not used is NULL. NULL equals NULL.
+    """
+    new = keyed_winners(winners, key).select("_key", PRIO, F.struct(*cols).alias("_new"))
+    both = target.join(new, target[target_key] == new["_key"])
+    fields = []
+    for c in cols:
+        dtype = target.schema[c].dataType
+        old, value = target[c], F.col(f"_new.`{c}`").cast(dtype)
+        kind = "number" if isinstance(dtype, NumericType) else "value"
+        pairs = {f"{side}_{k}": (v if k == kind else F.lit(None)) for k in ("value", "number") for side, v in (("old", old), ("new", value))}
+        pairs = [v.cast("double" if name.endswith("number") else "string").alias(name) for name, v in pairs.items()]
+        fields.append(F.struct(F.lit(c).alias("field_name"), *pairs, (~old.eqNullSafe(value)).alias("changed")))
+    rows = both.select(target[target_key], PRIO, F.inline(F.array(*fields)))
+    return rows.filter("changed").drop("changed")
+
+
 def publish_merge(store: TableStore, version: str, name: str, merged: DataFrame, accounting: DataFrame, fidelity: DataFrame) -> DataFrame:
     """Report a merge's key counts, check its fidelity, then publish it as a new version of ``name`` and return that.
 

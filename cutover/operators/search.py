@@ -95,7 +95,7 @@ def fulltext_filter(text, tokens: Sequence[str]) -> Column:
 
 
 def _jaccard_parts(threshold: float) -> tuple[int, int]:
-    frac = Fraction(str(threshold)).limit_denominator(10_000)
+    frac = Fraction(str(threshold))
     return frac.numerator, frac.denominator
 
 

@@ -176,8 +176,10 @@ def update_where(
     return df.select(*out)
 
 
-def ordinal_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str = "ordinal") -> DataFrame:
-    """Number rows 1..n within each group (or over the whole frame) by ``order_cols``.
+def ordinal_within(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str = "ordinal", size_name: str | None = None
+) -> DataFrame:
+    """Number rows 1..n within each group (or over the whole frame) by ``order_cols``; ``size_name`` adds n.
 
     No window gathers a group in one task: rows are range-partitioned on
     (group, order) and sorted, so a large group spans several partitions.
@@ -205,19 +207,19 @@ def ordinal_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     g = list(group_cols)
     per = numbered.groupBy("_pid", *g).agg(F.min("_loc").alias("_first_loc"), F.count(F.lit(1)).alias("_cnt"))
     # At most one row per (partition, group): the running sum is over that small table.
-    w = (Window.partitionBy(*g) if g else Window.partitionBy(F.lit(0))).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = per.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
+    group = Window.partitionBy(*g) if g else Window.partitionBy(F.lit(0))
+    earlier = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per.withColumns({"_before": F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)), "_size": F.sum("_cnt").over(group)})
     off = offsets.select(
-        F.col("_pid").alias("_opid"), *[F.col(k).alias(f"_o_{k}") for k in g], "_first_loc", "_before"
+        F.col("_pid").alias("_opid"), *[F.col(k).alias(f"_o_{k}") for k in g], "_first_loc", "_before", "_size"
     )
     cond = numbered["_pid"] == off["_opid"]
     for k in g:
         cond = cond & numbered[k].eqNullSafe(off[f"_o_{k}"])
     joined = numbered.join(off, cond, "inner")
     ordinal = F.col("_before") + F.col("_loc") - F.col("_first_loc") + 1
-    return joined.select(*[numbered[c] for c in df.columns], ordinal.alias(name))
+    size = [F.col("_size").alias(size_name)] if size_name else []
+    return joined.select(*[numbered[c] for c in df.columns], ordinal.alias(name), *size)
 
 
 def append_versions(
@@ -231,25 +233,19 @@ def append_versions(
 
     Only each key's highest version is active.
     """
-    numbered = ordinal_within(records, [key], order_cols, "version")
-    top = numbered.groupBy(F.col(key).alias("_tkey")).agg(F.max("version").alias("_top"))
-    out = numbered.join(top, numbered[key].eqNullSafe(top["_tkey"]), "inner")
-    return out.select(
+    return ordinal_within(records, [key], order_cols, "version", "_versions").select(
         key,
         F.col("version").cast("int").alias("version"),
         *value_cols,
-        (F.col("version") == F.col("_top")).alias("is_active"),
+        (F.col("version") == F.col("_versions")).alias("is_active"),
         F.col(time_col).alias("updated_at"),
     )
 
 
-def current_version(versions: DataFrame, key: str, version_col: str = "version") -> DataFrame:
-    """The latest active row per key (``max_by`` aggregates partially, unlike a window)."""
-    cols = [c for c in versions.columns if c != key]
-    best = versions.filter(F.col("is_active")).groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version_col)).alias("_row")
-    )
-    return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+def current_version(records: DataFrame, key: str, value_cols: Sequence[str], order_cols: Sequence[str], time_col: str) -> DataFrame:
+    """Each key's active version row without numbering the others: its last record, and how many it has."""
+    last = F.max_by(F.struct(*value_cols, F.col(time_col).alias("updated_at")), order_key(order_cols))
+    return records.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("version"), last.alias("_last")).select(key, "version", "_last.*")
 
 
 def assign_ids(new_keys: DataFrame, order_cols: Sequence[str], current_max: int = 0, id_col: str = "id") -> DataFrame:

@@ -1,127 +1,58 @@
-"""An inverted-file (IVF) index for cosine nearest-neighbour search.
+"""A compact index for cosine nearest-neighbour search.
 
-Build: vectors are scaled to unit length; Spark ML's k-means learns the
-centres from a bounded sample (all vectors when there are few), then every
-vector is assigned to its nearest centre and stored in the Parquet partition
-of its cluster, and each cluster keeps its centre and radius (largest member
-distance). Sampling only shapes the centres: no vector is left out of the
-index.
-
-Search: the query's nearest ``nprobe`` clusters are read (partition pruning
-skips the rest) and ranked exactly. With ``refine`` the search then reads
-every other cluster that could still hold a closer vector: on unit vectors
-Euclidean distance orders like cosine distance (|a-b|^2 = 2 cos_dist), and a
-cluster whose centre distance minus radius exceeds the current k-th distance
-cannot contribute. Without ``refine`` the result may miss neighbours in
-unprobed clusters; with it the result is exact while most clusters stay
-unread.
+Every vector is stored a second time with one signed byte per dimension, scaled by its
+own largest value, which cosine distance ignores. A search ranks all vectors by these
+codes, reading a fraction of the bytes of the vectors themselves, and then ranks
+the best ``candidates`` by their exact distance. No vector is left out and nothing is trained.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutover.operators.joins import bounded_broadcast
 from cutover.operators.search import cosine_topk
+from cutover.sources.store import TableStore
 
-CENTROIDS = "centroids"
-VECTORS = "vectors"
+CANDIDATES = 50
+CODES = "vector_codes"
 
 
-def _unit(col: str) -> F.Column:
-    v = F.col(col).cast("array<double>")
-    norm = F.sqrt(F.aggregate(F.transform(v, lambda x: x * x), F.lit(0.0), lambda a, x: a + x))
-    return F.transform(v, lambda x: x / norm)
+def vector_codes(vectors: DataFrame, id_col: str = "vec_id", vec_col: str = "embedding") -> DataFrame:
+    """Each vector as signed bytes; rows without a vector or with nothing but zeros are left out."""
+    largest = F.array_max(F.transform(vec_col, lambda x: F.abs(x).cast("double")))
+    rows = vectors.select(id_col, vec_col, largest.alias("_largest")).filter("_largest > 0")
+    return rows.select(id_col, F.transform(vec_col, lambda x: F.round(x / F.col("_largest") * 127).cast("tinyint")).alias("codes"))
 
 
-def build_ivf_index(
-    vectors: DataFrame,
-    index_dir: str,
-    n_clusters: int = 16,
-    id_col: str = "vec_id",
-    vec_col: str = "embedding",
-    seed: int = 7,
-    max_iter: int = 10,
-    train_rows: int = 200_000,
-) -> None:
-    """Cluster unit vectors and write them partitioned by cluster, plus the cluster table.
+def table_version(table: DataFrame) -> str:
+    """A text that changes when the table's files do; only their names, sizes and times are read."""
+    file = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    row = file.agg(F.count("*").alias("files"), F.sum(F.xxhash64("*").cast("decimal(38,0)")).alias("hash")).first()
+    return f"{row['files']}:{row['hash']}"
 
-    ``index_dir`` must not exist yet; an index is never overwritten in place.
-    """
-    first = vectors.select(F.size(vec_col).alias("d")).filter(F.col("d") > 0).limit(1).first()
-    if first is None:
-        raise ValueError("no vectors to index")
-    dim = first["d"]
-    norm = F.sqrt(F.aggregate(F.transform(F.col(vec_col).cast("array<double>"), lambda x: x * x), F.lit(0.0), lambda a, x: a + x))
-    usable = vectors.filter((F.size(vec_col) == dim) & (norm > 0)).select(
-        id_col, vec_col, array_to_vector(_unit(vec_col)).alias("features")
-    )
-    total = usable.count()
-    train = usable.sample(fraction=train_rows / total, seed=seed) if total > train_rows else usable
-    model = KMeans(k=n_clusters, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(train)
-    centres = [[float(x) for x in c] for c in model.clusterCenters()]
-    spark = vectors.sparkSession
-    centre_df = spark.createDataFrame(
-        [(i, c) for i, c in enumerate(centres)], "cluster int, centre array<double>"
-    )
-    assigned = model.transform(usable).select(
-        id_col, vec_col, vector_to_array("features").alias("unit"), F.col("cluster").cast("int").alias("cluster")
-    )
-    with_c = assigned.join(bounded_broadcast(centre_df, max_rows=1_000_000), "cluster")
-    dist = F.sqrt(
-        F.aggregate(F.zip_with("unit", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, x: a + x)
-    )
-    with_d = with_c.select(id_col, vec_col, "cluster", dist.alias("_dist"))
-    radii = with_d.groupBy("cluster").agg(F.max("_dist").alias("radius"), F.count(F.lit(1)).alias("size"))
-    centre_df.join(radii, "cluster", "left").write.mode("errorifexists").parquet(f"{index_dir}/{CENTROIDS}")
-    with_d.drop("_dist").write.mode("errorifexists").partitionBy("cluster").parquet(f"{index_dir}/{VECTORS}")
 
+def current_codes(store: TableStore, vectors: DataFrame, id_col: str = "vec_id", vec_col: str = "embedding") -> DataFrame:
+    """The stored codes of ``vectors``, a table read from files; built only when the table has changed."""
+    version = table_version(vectors)
+    if store.meta().get(CODES) != version:
+        attempt = store.begin()
+        path = store.write(attempt, CODES, vector_codes(vectors, id_col, vec_col))
+        store.publish(attempt, {CODES: path}, meta={CODES: version})
+    return store.read(CODES)
 
-def ivf_search(
-    spark: SparkSession,
-    index_dir: str,
+
+def approx_topk(
+    codes: DataFrame,
+    vectors: DataFrame,
     query: Sequence[float],
     k: int = 10,
-    nprobe: int = 2,
-    refine: bool = True,
+    candidates: int = CANDIDATES,
     id_col: str = "vec_id",
     vec_col: str = "embedding",
 ) -> DataFrame:
-    """The k nearest indexed vectors to ``query`` by cosine distance (rank 1..k)."""
-    q = np.asarray(query, dtype=float)
-    qn = float(np.linalg.norm(q))
-    if qn == 0:
-        raise ValueError("query vector has zero norm")
-    qu = q / qn
-    # One row per cluster: a small table, read on the driver to plan the probes.
-    clusters = [
-        (r["cluster"], np.asarray(r["centre"]), r["radius"] or 0.0)
-        for r in spark.read.parquet(f"{index_dir}/{CENTROIDS}").collect()
-        if r["size"]
-    ]
-    by_dist = sorted(((float(np.linalg.norm(qu - c)), cid, rad) for cid, c, rad in clusters))
-    stored = spark.read.parquet(f"{index_dir}/{VECTORS}")
-
-    def probe(ids):
-        return cosine_topk(stored.filter(F.col("cluster").isin(ids)), list(q), k, id_col, vec_col)
-
-    first = [cid for _, cid, _ in by_dist[:nprobe]]
-    result = probe(first)
-    if not refine:
-        return result
-    found = result.collect()
-    if len(found) < k:
-        kth = math.inf
-    else:
-        kth = math.sqrt(max(0.0, 2.0 * found[-1]["distance"]))
-    more = [cid for d, cid, rad in by_dist[nprobe:] if d - rad <= kth + 1e-12]
-    if not more:
-        return result
-    return probe(first + more)
+    """The k nearest of the ``candidates`` vectors whose codes lie nearest to ``query``, by exact cosine distance."""
+    near = cosine_topk(codes, query, max(k, candidates), id_col, "codes").select(id_col).collect()
+    return cosine_topk(vectors.filter(F.col(id_col).isin([row[0] for row in near])), query, k, id_col, vec_col)

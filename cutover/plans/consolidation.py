@@ -27,6 +27,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cutover.functions.times import wall_time
 from cutover.operators import checks as C
 from cutover.operators import merge as M
 from cutover.operators import upsert as U
@@ -185,6 +186,59 @@ def reload(
     )
 
 
+def change_time(table: DataFrame):
+    """When a row last changed: its update time, else its creation time, else its arrival; NULL if it has none."""
+    return F.coalesce(*[F.col(c) for c in ("updated_at", "created_at", "received_at") if c in table.columns])
+
+
+def reload_changes(sources: Mapping[str, DataFrame], store: TableStore, since=None, whole=("profile_sources",)) -> DataFrame:
+    """Bring all published tables up to date from the source rows changed since the last load.
+
+    A row counts as changed at or after ``since``, by default the watermark stored with the
+    published tables, or if it has no time. Changed rows replace the copy's rows with the same
+    value in the table's first column; tables in ``whole`` have no row key and are
+    replaced. Both merges then run on the new rows. Every table is checked against the rows
+    put together for it, and all are published in one switch with the new watermark.
+    Returns changed and published rows per table.
+    """
+    since = since or store.meta()["reloaded_until"]
+    names = Gate(LISTED).check(sources.keys(), store.tables().keys())
+    version = store.begin()
+    staged, changed, expected = {}, {name: Observation() for name in names}, {name: Observation() for name in names}
+    rows = F.count(F.lit(1)).alias("rows")
+
+    def stage(name):
+        source = sources[name]
+        new = source if name in whole else source.filter((change_time(source) >= wall_time(since)) | change_time(source).isNull())
+        new = new.observe(changed[name], rows, F.max(change_time(source)).cast("string").alias("until"))
+        staged[name] = store.read_path(store.write(version, f"{SNAPSHOT}/{name}", new))
+
+    def current(name):
+        if name in whole:
+            return staged[name]
+        key = staged[name].columns[0]
+        return store.read(name).join(staged[name].select(key).distinct(), key, "left_anti").select(*staged[name].columns).unionByName(staged[name])
+
+    def write(name, table):
+        return store.write(version, f"{PUBLISHED}/{name}", table.observe(expected[name], rows))
+
+    _parallel(stage, names)
+    merged = ["chief_profiles", "crm_deals"]
+    paths = dict(_parallel(lambda name: (name, write(name, current(name))), [n for n in names if n not in merged]))
+    fresh = {name: store.read_path(path) for name, path in paths.items()}
+    paths["chief_profiles"] = write("chief_profiles", P.merge_profiles(current("chief_profiles"), fresh["profile_sources"]))
+    paths["crm_deals"] = write("crm_deals", D.merge_deals(current("crm_deals"), fresh["deal_sources"]))
+    counts = dict(_parallel(lambda name: (name, store.read_path(paths[name]).count()), names))
+    wrong = {name: n for name, n in counts.items() if n != expected[name].get["rows"]}
+    if wrong:
+        raise ReloadError(f"tables written short: {wrong}")
+    until = max([str(since), *(one.get["until"] for one in changed.values() if one.get["until"])])
+    store.publish(version, paths, meta={"reloaded_until": until})
+    return store.spark.createDataFrame(
+        [(name, changed[name].get["rows"], counts[name]) for name in names], "table_name string, changed_rows bigint, target_rows bigint"
+    )
+
+
 def merge_checks(merged: Mapping[str, DataFrame], sources: Mapping[str, DataFrame]) -> dict:
     """Fidelity and key accounting of both merges, as callables for concurrent runs."""
     return {

@@ -197,3 +197,15 @@ def integrity_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def table_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, NULLs and distinct values of every column of the twelve tables."""
     return C.table_stats(read_tables(spark, base_dir, CONSOLIDATED_TABLES))
+
+
+def integrity_findings(tables: dict[str, DataFrame], lag: DataFrame, parents) -> DataFrame:
+    """Counter lag, violated unique keys and orphans of ``tables`` in one ordered report with one outcome.
+
+    Rows equal in every column count as one, so redelivered or twice extracted rows
+    are no violation of a key.
+    """
+    unique = unique_keys({name: table.distinct() for name, table in tables.items()})
+    keyed = {table for table, _, _ in UNIQUE_KEYS}
+    without_key = [name for name in tables if name not in keyed]
+    return C.integrity_report(lag, ID_COLUMNS, unique, C.orphan_audit(tables, parents), without_key)

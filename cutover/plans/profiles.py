@@ -96,6 +96,24 @@ def run_profile_merge(store: TableStore, profiles: DataFrame, sources: DataFrame
     return M.publish_merge(store, version, "chief_profiles", merged, accounting, fidelity)
 
 
+def enrichment_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add what the enrichment merge overwrites to the stored history, and return the rows added."""
+    profiles, sources = read_table(spark, base_dir, "chief_profiles"), read_table(spark, base_dir, "profile_sources")
+    return record_changes(store_for(spark, base_dir, "merges"), profiles, sources)
+
+
+def record_changes(store: TableStore, profiles: DataFrame, sources: DataFrame) -> DataFrame:
+    winners = M.resolve_priority(stack_profile_sources(sources), "id")
+    M.check_winners(winners, profiles, "id", "id")
+    source = F.when(F.col(M.PRIO) == 1, "primary").otherwise("secondary")
+    changes = M.field_changes(profiles, winners, "id", ENRICHMENT_COLUMNS).select(
+        F.col("id").alias("chief_id"), "field_name", source.alias("source"), "old_value", "new_value", "old_number", "new_number"
+    )
+    version = store.begin()
+    store.publish(version, {"enrichment_history": store.append(version, "enrichment_history", changes)})
+    return store.read_path(store.path(version, "enrichment_history"))
+
+
 def profile_source_keys(sources: DataFrame) -> DataFrame:
     """Distinct text ids of the sources, as comparable keys (``_key``)."""
     return sources.select("id").distinct().select(safe_bigint("id").alias("_key"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from cutover.functions.text import csv_list, render_list
 from cutover.operators import search as S
 from cutover.operators import vectors as V
 from cutover.operators.reshape import ACTIVE_STATUSES
-from cutover.session import work_path
+from cutover.sources.store import store_for
 from cutover.sources.tables import read_table
 
 PROFILE_SEARCH_TERMS = ["tesouraria", "fintech"]
@@ -80,11 +78,8 @@ def cosine_topk(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return S.cosine_topk(vectors, S.query_vector(vectors), k)
 
 
-def approx_cosine_topk(
-    spark: SparkSession, base_dir: str, k: int = 10, n_clusters: int = 16, nprobe: int = 2, refine: bool = True
-) -> DataFrame:
-    """Near neighbours of the first embedding through an IVF index built over the table."""
+def approx_cosine_topk(spark: SparkSession, base_dir: str, k: int = 10, candidates: int = V.CANDIDATES) -> DataFrame:
+    """Near neighbours of the first embedding through one-byte codes, which are stored once per version of the table."""
     vectors = read_table(spark, base_dir, "embeddings")
-    index_dir = work_path(spark, "vector-index", f"embeddings-{uuid.uuid4().hex}")
-    V.build_ivf_index(vectors, index_dir, n_clusters)
-    return V.ivf_search(spark, index_dir, S.query_vector(vectors), k, nprobe, refine)
+    codes = V.current_codes(store_for(spark, base_dir, "vectors"), vectors)
+    return V.approx_topk(codes, vectors, S.query_vector(vectors), k, candidates)

@@ -25,6 +25,7 @@ import json
 import os
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +131,25 @@ class TableStore:
         df.write.mode("errorifexists").parquet(target)
         return target
 
+    def append(
+        self, version: str, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, most: int = 8
+    ) -> list[str]:
+        """Write only ``rows`` and return the folders that now make up table ``name``, oldest first.
+
+        Folders merged equally often become one, through ``combine``, once there are more
+        than ``most`` of them. A row is thus rewritten a few times in all, however
+        often the table grows. Nothing is current until the folders are published.
+        """
+        held = self.tables().get(name) or []
+        paths = [*(held if isinstance(held, list) else [held]), self.write(version, name, rows)]
+        level = 0
+        while len(same := [path for path in paths if _merges(path) == level]) > most:
+            level += 1
+            merged = self.write(version, f"{name}__merged{level}", combine(self.read_path(same)))
+            paths.insert(paths.index(same[0]), merged)
+            paths = [path for path in paths if path not in same]
+        return paths
+
     def read_path(self, path) -> DataFrame:
         """One folder, or a list of folders holding parts of one table."""
         paths = path if isinstance(path, list) else [path]
@@ -151,6 +171,12 @@ class TableStore:
         return dict(m.get("meta", {})) if m else {}
 
 
+def _merges(path: str) -> int:
+    """How often the rows of a folder written by ``append`` were merged."""
+    found = re.search(r"__merged(\d+)$", path)
+    return int(found[1]) if found else 0
+
+
 def replace_table(store: TableStore, name: str, df: DataFrame, columns) -> DataFrame:
     """Replace a stored table with ``df`` cast to its declared ``(name, type)`` columns, in one switch.
 

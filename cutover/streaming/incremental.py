@@ -2,10 +2,11 @@
 
 Only rows whose change time ``coalesce(updated_at, created_at)`` is at or
 after the watermark are read; the predicate is written so the Parquet reader
-can skip row groups by their min/max statistics. Changed rows replace the
-copy's row with the same key or are added; soft-deleted rows are applied like
-any other, so nothing is physically removed. The new watermark is stored with
-the published copy, in the same manifest switch.
+can skip row groups by their min/max statistics. A load writes the changed rows
+alone, beside the copy; ``read_copy`` leaves out the rows that later ones
+replace. Soft-deleted rows are applied like any other, so nothing is
+physically removed. The new watermark is stored with the rows, in the same
+manifest switch.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from cutover.functions.times import wall_time
 from cutover.sources.store import TableStore
 
 WATERMARK = "watermark"
+LOAD = "_load"
 
 
 def _ts(value) -> datetime.datetime:
@@ -33,16 +35,28 @@ def changed_since(source: DataFrame, watermark, updated: str = "updated_at", cre
     return source.filter((F.col(updated) >= w) | (F.col(updated).isNull() & (F.col(created) >= w)))
 
 
-def apply_changes(copy: DataFrame, changed: DataFrame, key: str, updated: str = "updated_at", created: str = "created_at") -> DataFrame:
-    """The copy with changed rows applied by key; the latest change of a key wins."""
-    cols = copy.columns
-    change_time = F.coalesce(F.col(updated), F.col(created))
-    latest = changed.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols if c != key]), change_time).alias("_row")
-    )
-    latest = latest.select(key, *[F.col(f"_row.`{c}`").alias(c) for c in cols if c != key]).select(*cols)
-    kept = copy.join(latest.select(key), key, "left_anti")
-    return kept.unionByName(latest)
+def latest_changes(changed: DataFrame, key: str, updated: str = "updated_at", created: str = "created_at") -> DataFrame:
+    """One row per key: its latest change."""
+    cols = [c for c in changed.columns if c != key]
+    row = F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.coalesce(F.col(updated), F.col(created)))
+    latest = changed.groupBy(key).agg(row.alias("_row"))
+    return latest.select(*[F.col(key) if c == key else F.col(f"_row.`{c}`").alias(c) for c in changed.columns])
+
+
+def current_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Rows of several loads without those that a later load replaced.
+
+    Only the keys of loads after the first are gathered, few beside the copy, so Spark can
+    ship them to the copy's rows instead of shuffling those.
+    """
+    last = rows.filter(F.col(LOAD) > 0).groupBy(F.col(key).alias("_key")).agg(F.max(LOAD).alias("_last"))
+    joined = rows.join(last, rows[key] == last["_key"], "left")
+    return joined.filter(F.col(LOAD) >= F.coalesce("_last", LOAD)).select(*[rows[c] for c in rows.columns])
+
+
+def read_copy(store: TableStore, name: str, key: str) -> DataFrame:
+    """The copy of ``name`` with all loads applied."""
+    return current_rows(store.read(name), key).drop(LOAD)
 
 
 def apply_incremental(
@@ -53,27 +67,26 @@ def apply_incremental(
     updated: str = "updated_at",
     created: str = "created_at",
 ) -> DataFrame:
-    """Apply the source's changes since the stored watermark to the published table ``name``."""
-    meta = store.meta()
-    marks = dict(meta.get(WATERMARK, {}))
+    """Apply the source's changes since the stored watermark to the copy of ``name`` and return it."""
+    marks = dict(store.meta().get(WATERMARK, {}))
     if name not in marks:
         raise KeyError(f"no watermark stored for {name!r}")
     mark = _ts(marks[name])
     changed = changed_since(source, mark, updated, created)
     new_mark = changed.agg(F.max(F.coalesce(F.col(updated), F.col(created)))).first()[0] or mark
-    merged = apply_changes(store.read(name), changed, key, updated, created)
+    load = F.lit(store.manifest()["seq"]).cast("long")
     version = store.begin()
-    path = store.write(version, name, merged)
+    rows = latest_changes(changed, key, updated, created).withColumn(LOAD, load)
+    paths = store.append(version, name, rows, lambda merged: current_rows(merged, key))
     marks[name] = max(_ts(new_mark), mark).isoformat()
-    store.publish(version, {name: path}, meta={WATERMARK: marks})
-    return store.read(name)
+    store.publish(version, {name: paths}, meta={WATERMARK: marks})
+    return read_copy(store, name, key)
 
 
-def publish_copy(store: TableStore, name: str, copy: DataFrame, watermark) -> DataFrame:
-    """Publish a full copy of ``name`` taken at ``watermark``."""
+def publish_copy(store: TableStore, name: str, copy: DataFrame, watermark) -> None:
+    """Publish a full copy of ``name`` taken at ``watermark``, replacing what was there."""
     version = store.begin()
-    path = store.write(version, name, copy)
+    path = store.write(version, name, copy.withColumn(LOAD, F.lit(0).cast("long")))
     marks = dict(store.meta().get(WATERMARK, {}))
     marks[name] = _ts(watermark).isoformat()
     store.publish(version, {name: path}, meta={WATERMARK: marks})
-    return store.read(name)

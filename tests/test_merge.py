@@ -1,6 +1,8 @@
 """The enrichment and deal merges on the seed rows, and their failure modes."""
 
 import datetime
+import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 from cutover.operators import merge as M
 from cutover.plans import deals as D
 from cutover.plans import profiles as P
+from cutover.sources.store import TableStore
 
+DATA = os.environ["TEST_DATA_DIR"]
 T = datetime.datetime(2024, 1, 1)
 SOURCES = (
     "id string, source_name string, enrichment_status string, iqp_score decimal(5,2), attractiveness_score double, "
@@ -139,3 +143,20 @@ def test_sf_slice_counts(spark, data_dir):
 def test_discarded_listings_match_the_counts(spark, data_dir):
     assert D.deal_discarded_keys(spark, data_dir).count() == D.merge_accounting_deals(spark, data_dir).first()["discarded"]
     assert P.merge_discarded_keys(spark, data_dir).count() == P.merge_accounting_profiles(spark, data_dir).first()["discarded"]
+
+
+def test_recorded_changes_turn_the_old_profiles_into_the_merged_ones(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="history-"))
+    profiles, sources = (spark.read.parquet(os.path.join(DATA, "sf0.01", f"{n}.parquet")) for n in ("chief_profiles", "profile_sources"))
+    changes = P.record_changes(store, profiles, sources).collect()
+    rows = {r["id"]: r.asDict() for r in profiles.collect()}
+    for c in changes:
+        number = c["field_name"] in ("iqp_score", "attractiveness_score")
+        old = rows[c["chief_id"]][c["field_name"]]
+        assert (c["old_number"] if number else c["old_value"]) == (float(old) if number and old is not None else old)
+        rows[c["chief_id"]][c["field_name"]] = c["new_number"] if number else c["new_value"]
+    merged = P.merge_profiles(profiles, sources)
+    as_numbers = lambda row: {k: float(v) if v is not None and k.endswith("_score") else v for k, v in row.items()}
+    assert {r["id"]: as_numbers(r.asDict()) for r in merged.collect()} == {k: as_numbers(r) for k, r in rows.items()}
+    assert P.record_changes(store, merged, sources).count() == 0
+    assert store.read("enrichment_history").count() == len(changes) > 0

@@ -1,4 +1,4 @@
-"""Every read-only query completes on tables with NULLs, repeated rows and repeated keys.
+"""Every query on whole tables completes on tables with NULLs, repeated rows and repeated keys.
 
 The profile merge is the exception by design: those tables hold matching source ids with two
 different rows of one priority, so it stops rather than choose.

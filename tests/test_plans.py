@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cutover.plans import activity, deals, finance, integrity, profiles, search, webhooks
+from cutover.plans import activity, deals, finance, integrity, monitoring, profiles, search, webhooks
 
 QUERIES = [
     profiles.priority_union, profiles.dedup_by_priority, profiles.safe_key_cast, profiles.enrichment_merge,
@@ -17,7 +17,9 @@ QUERIES = [
     finance.monthly_take_rate, finance.customer_revenue_12m, finance.contract_invoices_nested, finance.source_scan,
     activity.rolling_actives_monthly, activity.status_transitions, activity.transition_counts,
     activity.version_meta, activity.version_event_counts, activity.page_views_allowlist,
-    activity.chief_engagement_views, integrity.key_high_water, integrity.orphan_audit, integrity.unique_check,
+    activity.chief_engagement_views, activity.active_share_monthly, activity.account_rollup, activity.page_view_summary,
+    activity.engagement_refresh, monitoring.top_statements, monitoring.session_activity, monitoring.connection_summary,
+    integrity.key_high_water, integrity.orphan_audit, integrity.unique_check,
     integrity.row_constraint_check, integrity.fk_check, integrity.table_stats,
     webhooks.mql_candidates_upsert, webhooks.lp_leads_upsert, webhooks.sales_ops_current_version,
     search.active_profile_search, search.substring_search, search.containment_filter, search.search_document,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cutover.functions.text import fold_accents, python_tokens
 from cutover.operators import search as S
 from cutover.operators import vectors as V
+from cutover.sources.store import TableStore
 
 DATA = os.environ["TEST_DATA_DIR"]
 
@@ -97,32 +98,27 @@ def exact_top(vectors, q, k):
     return sorted(out)[:k]
 
 
-def test_cosine_and_ivf(spark):
+def test_cosine_search_and_its_index(spark):
     emb = spark.read.parquet(os.path.join(DATA, "sf0.1", "embeddings.parquet"))
+    rows = {r["vec_id"]: r["embedding"] for r in emb.collect()}
     q = S.query_vector(emb)
-    rows = [(r["vec_id"], r["embedding"]) for r in emb.collect()]
-    want = exact_top(rows, np.asarray(q, dtype=float), 10)
     got = S.cosine_topk(emb, q, 10).collect()
-    assert [r["vec_id"] for r in got] == [v for _, v in want]
+    assert [r["vec_id"] for r in got] == [v for _, v in exact_top(rows.items(), np.asarray(q, dtype=float), 10)]
     assert [r["rank"] for r in got] == list(range(1, 11))
-    index = tempfile.mkdtemp(prefix="ivf-") + "/idx"
-    V.build_ivf_index(emb, index, n_clusters=8)
-    exact = V.ivf_search(spark, index, q, 10, nprobe=1, refine=True).collect()
-    assert [r["vec_id"] for r in exact] == [v for _, v in want]
-    true = {v: d for d, v in exact_top(rows, np.asarray(q, dtype=float), len(rows))}
-    approx = V.ivf_search(spark, index, q, 10, nprobe=2, refine=False).collect()
-    assert len(approx) == 10 and [r["rank"] for r in approx] == list(range(1, 11))
-    for r in approx:
-        assert abs(r["distance"] - true[r["vec_id"]]) < 1e-9
-    everything = V.ivf_search(spark, index, q, 10, nprobe=8, refine=False).collect()
-    assert [r["vec_id"] for r in everything] == [v for _, v in want]
-
-
-def test_ivf_trained_on_a_sample_stays_exact(spark):
-    emb = spark.read.parquet(os.path.join(DATA, "sf0.1", "embeddings.parquet"))
-    q = S.query_vector(emb)
-    index = tempfile.mkdtemp(prefix="ivf-sample-") + "/idx"
-    V.build_ivf_index(emb, index, n_clusters=8, train_rows=300)
-    assert spark.read.parquet(index + "/vectors").count() == emb.count()
-    got = [r["vec_id"] for r in V.ivf_search(spark, index, q, 10, nprobe=1, refine=True).collect()]
-    assert got == [r["vec_id"] for r in S.cosine_topk(emb, q, 10).collect()]
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="codes-"))
+    codes = V.current_codes(store, emb)
+    built = store.manifest()
+    assert codes.count() == len(rows)
+    V.current_codes(store, emb)
+    assert store.manifest() == built  # a second search builds nothing
+    # Recall over many queries, with the codes ranked here as the search ranks them.
+    coded = {r["vec_id"]: r["codes"] for r in codes.collect()}
+    ids, matrix = list(coded), np.array(list(coded.values()), dtype=float)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    for vec_id in ids[::50]:
+        query = np.asarray(rows[vec_id], dtype=float)
+        near = {ids[at] for at in np.argsort(-(matrix @ query), kind="stable")[: V.CANDIDATES]}
+        assert len(near & {v for _, v in exact_top(rows.items(), query, 10)}) >= 9
+    found = V.approx_topk(codes, emb, q, 10).collect()
+    assert [tuple(r) for r in found] == [tuple(r) for r in got]

@@ -93,5 +93,11 @@ def test_incremental_load_law(spark):
     out = INC.apply_incremental(store, "p", src, "id")
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, src.collect()))
     assert datetime.datetime.fromisoformat(store.meta()["watermark"]["p"]) >= w
-    again = INC.apply_incremental(store, "p", src, "id")
-    assert again.count() == src.count()
+    base = store.tables()["p"][0]
+    few = src.filter("id % 50 = 0").withColumns({"updated_at": F.lit("2027-01-01").cast("timestamp_ntz"), "name": F.lit("changed")})
+    newer = src.filter("id % 50 <> 0").unionByName(few)
+    for _ in range(2):
+        again = INC.apply_incremental(store, "p", newer, "id")
+        assert sorted(map(tuple, again.collect())) == sorted(map(tuple, newer.collect()))
+        assert store.tables()["p"][0] == base  # the copy itself isn't written again
+        assert store.read_path(store.tables()["p"][-1]).count() <= few.count() + 1  # and the row at the last watermark

@@ -85,8 +85,8 @@ def test_versions_and_current(spark):
             per.setdefault(r[12], []).append((r[0], r[9], r[2]))
     want = {(d, i + 1, c, i + 1 == len(v), t) for d, v in per.items() for i, (_, c, t) in enumerate(v)}
     assert {(r["deal_id"], r["version"], r["cargo"], r["is_active"], r["updated_at"]) for r in versions} == want
-    cur = U.current_version(spark.createDataFrame(versions), "deal_id").collect()
-    assert {(r["deal_id"], r["version"]) for r in cur} == {(d, len(v)) for d, v in per.items()}
+    cur = U.current_version(W.sales_records(inbox), "deal_id", ["cargo"], W.ORDER_COLS, "received_at").collect()
+    assert {tuple(r) for r in cur} == {(r["deal_id"], r["version"], r["cargo"], r["updated_at"]) for r in versions if r["is_active"]}
 
 
 def test_ordinal_spans_partitions(spark):
