@@ -39,7 +39,7 @@ PRIOR_WEIGHT = 1000.0  # how many training subwords the vocabulary's own scores
 
 
 @functools.lru_cache(maxsize=2)
-def _pieces(model: str):
+def load_pieces(model: str):
     from sentencepiece import SentencePieceProcessor
 
     return SentencePieceProcessor(model_file=model)
@@ -51,7 +51,7 @@ def prior_shares(model: str) -> np.ndarray:
     Scores of a unigram vocabulary are log probabilities. Those of a merge vocabulary are
     negative ranks, read here by Zipf's law as shares inverse to the rank.
     """
-    pieces = _pieces(model)
+    pieces = load_pieces(model)
     scores = np.array([pieces.get_score(at) for at in range(pieces.get_piece_size())])
     ranked = scores.min() < -1000
     weights = 1 / (3 - scores) if ranked else np.exp(scores)
@@ -61,7 +61,7 @@ def prior_shares(model: str) -> np.ndarray:
 
 def word_scorer(model: str, shares: np.ndarray) -> Callable[[str], float]:
     """A function giving the log10 probability of a word, summed over all segmentations."""
-    pieces = _pieces(model)
+    pieces = load_pieces(model)
     known, single = {}, {}
     for at, share in enumerate(shares):
         if share > 0:
@@ -150,11 +150,11 @@ def count_subwords(words: DataFrame, model: str) -> np.ndarray:
     def count(batches):
         found: Counter = Counter()
         for batch in batches:
-            for ids in _pieces(model).encode(batch.column("word").to_pylist(), num_threads=1):
+            for ids in load_pieces(model).encode(batch.column("word").to_pylist(), num_threads=1):
                 found.update(ids)
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int32()), pa.array(list(found.values()), pa.int64())], names=["piece", "n"])
 
-    out = np.zeros(_pieces(model).get_piece_size())
+    out = np.zeros(load_pieces(model).get_piece_size())
     for piece, n in words.select("word").mapInArrow(count, "piece int, n long").groupBy("piece").agg(F.sum("n")).collect():
         out[piece] = n
     return out

@@ -77,7 +77,7 @@ class PieceCache:
 
 
 @functools.lru_cache(maxsize=4)
-def _tokenizer(path: str):
+def load_tokenizer(path: str):
     from tokenizers import Tokenizer
 
     return Tokenizer.from_file(path)
@@ -102,7 +102,7 @@ def piece_encoder(path: str) -> Callable[[str], list[int]]:
     A word of Latin letters is one unit of the split pattern and goes straight to the
     BPE model; anything else passes through the whole tokenizer.
     """
-    tokenizer = _tokenizer(path)
+    tokenizer = load_tokenizer(path)
     merge = tokenizer.model.tokenize
     special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
     closing = "".join(mark for mark in CLOSING if mark not in special)

@@ -23,7 +23,7 @@ SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
 @functools.lru_cache(maxsize=4)
-def _encodings(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+def encodings(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
     """An encoding by ``SPLIT_PATTERN``, and one that takes its whole input as a single match."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
@@ -58,7 +58,7 @@ def _cut(text: str) -> Iterator[str]:
 
 def encode_text(path: str, text: str) -> list[int]:
     """The ids of a text; strings of special tokens are ordinary text."""
-    split, whole = _encodings(path)
+    split, whole = encodings(path)
     if len(text) < LONG_TEXT:
         return split.encode_ordinary(text)
     return [token for part, single in segments(text) for token in (whole if single else split).encode_ordinary(part)]
@@ -86,7 +86,7 @@ def decode(ids: Column, ranks: str) -> Column:
 
     @F.arrow_udf("binary")
     def raw(values: pa.Array) -> pa.Array:
-        split, _ = _encodings(ranks)
+        split, _ = encodings(ranks)
         return pa.array(
             [None if v is None else split.decode_bytes(np.frombuffer(v, "<u4").tolist()) for v in values.to_pylist()], pa.binary()
         )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cutover.llm.batches import id_and_text, text_slices, texts_of
 from cutover.llm.files import create, new_folder, open_file, stored
-from cutover.llm.pieces import _tokenizer, encode_text
+from cutover.llm.pieces import encode_text, load_tokenizer
 
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
@@ -136,7 +136,7 @@ def write_token_files(
     folder = new_folder(docs.sparkSession, "token-files")
 
     def write(batches):
-        width = 2 if max(_tokenizer(tokenizer).get_vocab_size(), end_id or 0) <= 1 << 16 else 4
+        width = 2 if max(load_tokenizer(tokenizer).get_vocab_size(), end_id or 0) <= 1 << 16 else 4
         end = np.array([] if end_id is None else [end_id], dtype="<u4")
         batches = text_slices(batches, "text")
         if (batch := next(batches, None)) is None:

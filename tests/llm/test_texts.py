@@ -78,7 +78,7 @@ def test_js_distance():
 def test_lattice_sums_over_all_segmentations():
     shares = np.random.default_rng(2).random(32_000)
     score = lattice_scores.word_scorer(PIECES, shares / shares.sum())
-    pieces = lattice_scores._pieces(PIECES)
+    pieces = lattice_scores.load_pieces(PIECES)
     share = {pieces.id_to_piece(at): value / shares.sum() for at, value in enumerate(shares)}
 
     def every(text):
