@@ -1,21 +1,20 @@
 """Order-independent document fingerprints that can be updated without the document.
 
-A text is taken as a multiset of paragraphs. Every paragraph is hashed to a wide vector
-of small numbers, and the fingerprint is their sum, each number modulo 2**8, after the
-count of paragraphs modulo 2**32. Texts with the same paragraphs in any order have equal
+A text is taken as a multiset of paragraphs. Every paragraph is hashed to a vector of
+numbers, and the fingerprint is their sum, each number modulo 2**64, after the count of
+paragraphs modulo 2**32. Texts with the same paragraphs in any order have equal
 fingerprints, and a paragraph is added to or removed from a fingerprint by adding or
 subtracting its vector.
 
-The numbers come in groups. Those of group g count only one paragraph in 2**g, chosen by
-hash, so two texts that differ in few paragraphs still agree in the sparser groups; the
-share of equal numbers tells about how many paragraphs differ.
+The numbers are drawn from a Cauchy distribution. A sum of such numbers spreads in
+proportion to how many they are, so the difference of two fingerprints spreads as widely
+as the number of paragraphs that differ, repeated ones included, however long the texts.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +25,9 @@ from cutover.llm.batches import id_and_text
 
 # A paragraph ends with a line, or within a long line with a sentence.
 PARAGRAPH_END = re.compile(r"\n|(?<=[.!?])\s")
-GROUPS, GROUP_SIZE = 10, 16
-WIDTH = GROUPS * GROUP_SIZE
-GROUP_OF = np.repeat(np.arange(GROUPS), GROUP_SIZE)
-SPARSE = ((1 << GROUP_OF) - 1).astype(np.uint16)
+WIDTH = 96
+UNIT = 2**8  # steps of a whole number
+SLICE = 4096  # paragraphs hashed at a time
 Fingerprint = tuple[int, np.ndarray]
 
 
@@ -37,50 +35,84 @@ def paragraphs(text: str) -> list[str]:
     return [part for part in PARAGRAPH_END.split(text) if part and not part.isspace()]
 
 
-def summed(parts: Iterable[str]) -> Fingerprint:
+def vectors(parts: list[str]) -> np.ndarray:
+    """A row of numbers per paragraph.
+
+    With w even between -1/2 and 1/2, 1/w - 4w is within a few hundredths of the Cauchy
+    distribution of scale pi. Unlike a tangent it comes out the same on every machine.
+    """
+    hashed = b"".join([hashlib.shake_128(part.encode("utf-8", "replace")).digest(4 * WIDTH) for part in parts])
+    drawn = (np.frombuffer(hashed, "<i4").reshape(-1, WIDTH) + 0.5) / 2**32
+    return (UNIT * (1 / drawn - 4 * drawn)).astype(np.int64)
+
+
+def summed(parts: list[str]) -> Fingerprint:
     """The number of paragraphs and the sum of their vectors."""
-    hashed = b"".join(hashlib.shake_128(part.encode("utf-8", "replace")).digest(3 * WIDTH) for part in parts)
-    drawn = np.frombuffer(hashed, np.uint8).reshape(-1, 3 * WIDTH)
-    chosen = (drawn[:, WIDTH:].copy().view("<u2") & SPARSE) == 0
-    return len(drawn), (drawn[:, :WIDTH] * chosen).sum(0, dtype=np.uint8)
+    total = np.zeros(WIDTH, np.int64)
+    for at in range(0, len(parts), SLICE):
+        total += vectors(parts[at : at + SLICE]).sum(0)
+    return len(parts), total
 
 
 def packed(print_: Fingerprint) -> bytes:
-    return (print_[0] % 2**32).to_bytes(4, "little") + print_[1].tobytes()
+    return (print_[0] % 2**32).to_bytes(4, "little") + print_[1].astype("<i8").tobytes()
 
 
 def unpacked(data: bytes) -> Fingerprint:
-    return int.from_bytes(data[:4], "little"), np.frombuffer(data, np.uint8, offset=4)
+    return int.from_bytes(data[:4], "little"), np.frombuffer(data, "<i8", offset=4)
 
 
 def estimated_likeness(one: Fingerprint, other: Fingerprint) -> float:
     """About the share of paragraphs that two texts have in common, from 0 to 1.
 
-    If d paragraphs differ, a number of group g stays equal with probability
-    (1 - 2**-g) ** d. The d that explains the count of unequal numbers is found by halving.
+    The number of paragraphs that differ is the likeliest scale of the difference, found
+    by halving, and off by a seventh or so. It is at least the difference of the counts.
     """
-    unequal = int((one[1] != other[1]).sum())
+    apart = (one[1] - other[1]) / (np.pi * UNIT)
     total = one[0] + other[0]
-    if not unequal:
+    if not apart.any():
         return 1.0 if one[0] == other[0] else 0.0
-    low, high = 0.0, float(total)
+    squares = apart**2
+    low, high = float(abs(one[0] - other[0])), float(total)
     for _ in range(20):
         middle = (low + high) / 2
-        expected = (1 - (1 - 0.5**GROUP_OF) ** middle).sum() if middle else 0.0
-        low, high = (middle, high) if expected < unequal else (low, middle)
+        low, high = (middle, high) if (middle**2 / (middle**2 + squares)).mean() < 0.5 else (low, middle)
     return max(0.0, 1 - high / total) if total else 0.0
 
 
+def print_of(text: str | None) -> bytes:
+    return packed(summed(paragraphs(text or "")))
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of each whole text as binary; a NULL text has that of an empty one, all zeros."""
 
     @F.arrow_udf("binary")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array([packed(summed(paragraphs(text.as_py() or ""))) for text in texts], pa.binary())
+        return pa.array([print_of(text.as_py()) for text in texts], pa.binary())
 
     return of(text)
 
 
+def fingerprint_pairs(text: Column, next_text: Column) -> Column:
+    """A struct of the fingerprints ``print`` and ``next_print`` of two texts.
+
+    Where rows follow each other, so that one's next text is the text of the row after it, each is hashed once.
+    """
+
+    @F.arrow_udf("print binary, next_print binary")
+    def of(texts: pa.Array, next_texts: pa.Array) -> pa.Array:
+        prints, next_prints, last = [], [], None
+        for text, next_text in zip(texts, next_texts):
+            text, next_text = text.as_py(), next_text.as_py()
+            prints.append(next_prints[-1] if next_prints and text == last else print_of(text))
+            next_prints.append(print_of(next_text))
+            last = next_text
+        return pa.StructArray.from_arrays([pa.array(prints, pa.binary()), pa.array(next_prints, pa.binary())], ["print", "next_print"])
+
+    return of(text, next_text)
+
+
 def updated(print_: Column, added: Column, removed: Column) -> Column:
     """The fingerprint after inserting and deleting paragraphs, given as texts; NULL for a NULL fingerprint."""
 
@@ -126,10 +158,8 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     ranges = Window.orderBy("range")  # a row per range
     before = F.coalesce(F.lag("range").over(ranges), F.max("range").over(ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     borrowed = firsts.select("first.*", before.alias("range"), F.lit(True).alias("borrowed"))
-    rows = ranged.withColumn("borrowed", F.lit(False)).unionByName(borrowed).withColumn("print", fingerprint(F.col("text")))
+    rows = ranged.withColumn("borrowed", F.lit(False)).unionByName(borrowed)
     order = Window.partitionBy("range").orderBy("borrowed", "doc_id", "text")
-    return (
-        rows.withColumns({"next_text": F.lead("text").over(order), "next_print": F.lead("print").over(order)})
-        .filter(~F.col("borrowed"))
-        .drop("borrowed", "range")
-    )
+    pairs = rows.withColumn("next_text", F.lead("text").over(order)).filter(~F.col("borrowed"))
+    pairs = pairs.select("doc_id", "text", "next_text", fingerprint_pairs(F.col("text"), F.col("next_text")).alias("prints"))
+    return pairs.select("doc_id", "text", "next_text", "prints.*")

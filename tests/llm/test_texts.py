@@ -129,6 +129,16 @@ def test_likeness_follows_the_share_of_common_paragraphs():
     assert [likeness(common) for common in (180, 100, 0)] == pytest.approx([0.9, 0.5, 0], abs=0.17)
 
 
+@pytest.mark.parametrize("size", [5_000, 50_000])
+def test_likeness_of_long_texts(size):
+    parts = [f"Line {at} of {size}." for at in range(2 * size)]
+    one = multiset_hash.summed(parts[:size])
+    likeness = lambda common: multiset_hash.estimated_likeness(one, multiset_hash.summed(parts[size - common : 2 * size - common]))
+    assert likeness(size * 3 // 4) == pytest.approx(0.75, abs=0.12)
+    assert likeness(size // 2) == pytest.approx(0.5, abs=0.24)
+    assert likeness(0) < 0.4
+
+
 def test_next_document(spark):
     docs = odd_table(spark).repartition(3)
     order = sorted(((row["doc_id"], row["text"] or "") for row in docs.collect()), key=lambda row: (row[0] is not None, row[0] or 0, row[1]))
