@@ -6,7 +6,10 @@ paragraphs modulo 2**32. Texts with the same paragraphs in any order have equal
 fingerprints, and a paragraph is added to or removed from a fingerprint by adding or
 subtracting its vector.
 
-The numbers are drawn from a Cauchy distribution. A sum of such numbers spreads in
+The first few numbers are drawn evenly from all of 64 bits and tell whether texts are
+equal: a paragraph would have to occur some 2**60 times to leave no trace in them.
+
+The others are drawn from a Cauchy distribution. A sum of such numbers spreads in
 proportion to how many they are, so the difference of two fingerprints spreads as widely
 as the number of paragraphs that differ, repeated ones included, however long the texts.
 """
@@ -25,7 +28,7 @@ from cutover.llm.batches import id_and_text
 
 # A paragraph ends with a line, or within a long line with a sentence.
 PARAGRAPH_END = re.compile(r"\n|(?<=[.!?])\s")
-WIDTH = 96
+EXACT, WIDTH = 4, 96  # numbers that tell equality, and likeness
 UNIT = 2**8  # steps of a whole number
 SLICE = 4096  # paragraphs hashed at a time
 Fingerprint = tuple[int, np.ndarray]
@@ -36,19 +39,20 @@ def paragraphs(text: str) -> list[str]:
 
 
 def vectors(parts: list[str]) -> np.ndarray:
-    """A row of numbers per paragraph.
+    """A row of ``EXACT`` and then ``WIDTH`` numbers per paragraph.
 
-    With w even between -1/2 and 1/2, 1/w - 4w is within a few hundredths of the Cauchy
+    For the latter, with w even between -1/2 and 1/2, 1/w - 4w is within a few hundredths of the Cauchy
     distribution of scale pi. Unlike a tangent it comes out the same on every machine.
     """
-    hashed = b"".join([hashlib.shake_128(part.encode("utf-8", "replace")).digest(4 * WIDTH) for part in parts])
-    drawn = (np.frombuffer(hashed, "<i4").reshape(-1, WIDTH) + 0.5) / 2**32
-    return (UNIT * (1 / drawn - 4 * drawn)).astype(np.int64)
+    hashed = b"".join([hashlib.shake_128(part.encode("utf-8", "replace")).digest(8 * EXACT + 4 * WIDTH) for part in parts])
+    rows = np.frombuffer(hashed, np.uint8).reshape(-1, 8 * EXACT + 4 * WIDTH)
+    exact, drawn = rows[:, : 8 * EXACT].copy().view("<i8"), (rows[:, 8 * EXACT :].copy().view("<i4") + 0.5) / 2**32
+    return np.hstack([exact, (UNIT * (1 / drawn - 4 * drawn)).astype(np.int64)])
 
 
 def summed(parts: list[str]) -> Fingerprint:
     """The number of paragraphs and the sum of their vectors."""
-    total = np.zeros(WIDTH, np.int64)
+    total = np.zeros(EXACT + WIDTH, np.int64)
     for at in range(0, len(parts), SLICE):
         total += vectors(parts[at : at + SLICE]).sum(0)
     return len(parts), total
@@ -68,11 +72,10 @@ def estimated_likeness(one: Fingerprint, other: Fingerprint) -> float:
     The number of paragraphs that differ is the likeliest scale of the difference, found
     by halving, and off by a seventh or so. It is at least the difference of the counts.
     """
-    apart = (one[1] - other[1]) / (np.pi * UNIT)
-    total = one[0] + other[0]
-    if not apart.any():
+    apart, total = one[1] - other[1], one[0] + other[0]
+    if not apart[:EXACT].any():
         return 1.0 if one[0] == other[0] else 0.0
-    squares = apart**2
+    squares = (apart[EXACT:] / (np.pi * UNIT)) ** 2
     low, high = float(abs(one[0] - other[0])), float(total)
     for _ in range(20):
         middle = (low + high) / 2

@@ -139,6 +139,14 @@ def test_likeness_of_long_texts(size):
     assert likeness(0) < 0.4
 
 
+@pytest.mark.parametrize("times", [128, 256, 65_536])
+def test_repeated_paragraphs_count_in_full(times):
+    shared = [f"Paragraph {at}." for at in range(times)]
+    one, other = (multiset_hash.summed([*shared, *[line] * times]) for line in ("One line.", "Other line."))
+    assert multiset_hash.packed(one) != multiset_hash.packed(other)
+    assert multiset_hash.estimated_likeness(one, other) == pytest.approx(0.5, abs=0.24)
+
+
 def test_next_document(spark):
     docs = odd_table(spark).repartition(3)
     order = sorted(((row["doc_id"], row["text"] or "") for row in docs.collect()), key=lambda row: (row[0] is not None, row[0] or 0, row[1]))
