@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import datetime
+import hashlib
 import io
 import posixpath
 import struct
@@ -31,7 +32,8 @@ MEMBER = struct.Struct("<4BIBBH2sHII")  # gzip header with the extra field "sl":
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEAD_END = b"\r\n\r\n"
 SCHEMA = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
-HEADERS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri", "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest"}
+HEADERS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri", "refers_to": "warc-refers-to"}
+OF_PAYLOAD = {"payload", "payload_bytes", "payload_digest"}
 BATCH_BYTES = 4 << 20
 
 
@@ -192,7 +194,7 @@ class ArchiveReader(DataSourceReader):
 
     def _wanted(self, headers: dict[str, str]) -> bool:
         for column, test, value in self._tests:
-            found = field_of(headers, column)
+            found = headers.get(HEADERS[column])
             if found is None or (found not in value if test == "in" else not found.startswith(value)):
                 return False
         return True
@@ -204,24 +206,28 @@ class ArchiveReader(DataSourceReader):
         schema = pa.schema([(name, types.get(name, pa.string())) for name in self._columns])
         rows, size = [], 0
         with open_file(partition.uri) as file:
-            for headers, http, payload in read_records(io.BufferedReader(file, 1 << 18), self._wanted, "payload" in self._columns):
-                row = {name: field_of(headers, name) for name in HEADERS}
-                row |= {"payload": payload, "payload_bytes": int(http["content-length"]) if http.get("content-length", "").isdigit() else None}
+            for headers, http, payload in read_records(io.BufferedReader(file, 1 << 18), self._wanted, not OF_PAYLOAD.isdisjoint(self._columns)):
+                row = {name: headers.get(field) for name, field in HEADERS.items()} | payload_fields(headers, http, payload)
                 rows.append({name: row[name] for name in self._columns})
-                size += 500 + len(payload or b"")
+                size += 500 + len(rows[-1].get("payload") or b"")
                 if size > BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def field_of(headers: dict[str, str], column: str) -> str | None:
-    value = headers.get(HEADERS[column])
-    return value.removeprefix("sha1:") if value and column == "payload_digest" else value
+def payload_fields(headers: dict[str, str], http: dict[str, str], payload: bytes | None) -> dict:
+    """The payload, if it was read, with its length and SHA-1; a revisit stores none, so its headers tell them."""
+    if payload is None:
+        return {}
+    if headers.get("warc-type") == "revisit":
+        size, digest = http.get("content-length", ""), headers.get("warc-payload-digest")
+        return {"payload": payload, "payload_bytes": int(size) if size.isdigit() else None, "payload_digest": digest and digest.removeprefix("sha1:")}
+    return {"payload": payload, "payload_bytes": len(payload), "payload_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode()}
 
 
 class ArchiveSource(DataSource):
-    """``spark.read.format("warc").load(folder)``; a schema with fewer columns leaves out the payloads."""
+    """``spark.read.format("warc").load(folder)``; a schema without the payload's columns leaves payloads unread."""
 
     @classmethod
     def name(cls) -> str:
@@ -238,8 +244,9 @@ def read_archives(spark: SparkSession, folder: str, columns: str = SCHEMA) -> Da
     """The records of a folder of archives, one partition per archive.
 
     ``columns`` is a list of some of the columns in ``SCHEMA`` with their types. Payloads are
-    inflated only if they are among them, and only for records that pass the conditions on headers.
-    A revisit has an empty payload; its ``payload_bytes`` and digest are those of the page itself.
+    inflated only if they, their length or their digest are among them, and only for records that
+    pass the conditions on headers. Length and digest are those of the payload as stored, so a cut
+    one shows. A revisit has an empty payload; its headers give length and digest of the page itself.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(ArchiveSource)

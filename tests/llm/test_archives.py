@@ -1,6 +1,8 @@
 """Web archives: what is written is read back, and unwanted payloads stay unread."""
 
+import base64
 import gzip
+import hashlib
 import io
 
 import pytest
@@ -43,6 +45,18 @@ def test_round_trip(spark, folder):
     assert len({rows[f"<urn:page:{k}>"]["payload_digest"] for k in (1, 2, 7)}) == 1
 
 
+def test_length_and_digest_are_those_of_the_stored_payload(spark, tmp_path):
+    digest = lambda data: base64.b32encode(hashlib.sha1(data).digest()).decode()
+    whole = b"<p>whole page</p>"
+    headers = {"WARC-Type": "response", "WARC-Record-ID": "<urn:page:1>", "WARC-Payload-Digest": f"sha1:{digest(whole)}"}
+    data = gzip.decompress(warc.record(headers, whole, True))
+    cut = data[: data.index(whole) + 8]  # made up for the test: an archive that ends within a payload
+    (tmp_path / "plain.warc").write_bytes(cut)
+    (tmp_path / "packed.warc.gz").write_bytes(warc.gzip_member(cut))
+    rows = warc.read_archives(spark, tmp_path.as_uri(), "payload_bytes long, payload_digest string").collect()
+    assert [tuple(row) for row in rows] == [(8, digest(whole[:8]))] * 2
+
+
 def test_small_payloads_are_all_responses(spark):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     rows = warc.read_archives(spark, warc.write_archives(pages, least_bytes=100), "record_type string").collect()
