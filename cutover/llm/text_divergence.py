@@ -50,7 +50,7 @@ CONTINUATION = bytes(range(0x80, 0xC0))  # of UTF-8: deleting these bytes leaves
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
-MIN_LETTERS_JUDGED = 200
+MIN_CHARS_JUDGED = 200
 MIN_WORDS_JUDGED = 100
 MAX_CLASS_DISTANCE = 0.28
 MAX_WORD_DISTANCE = 0.33
@@ -132,9 +132,8 @@ def judge(text: str | None, references: dict[str, tuple[np.ndarray, np.ndarray]]
     repeated = repeated_words(words)
     failed = len(words) < MIN_WORDS or repeated > MAX_REPEATED * len(words)
     classes = class_histogram(text)
-    letters = int(classes[0] + classes[1] + classes[7])
     class_distance = word_distance = None
-    if references and letters >= MIN_LETTERS_JUDGED:
+    if references and classes.sum() >= MIN_CHARS_JUDGED:
         class_distance = min(js_distance(classes, known) for known, _ in references.values())
     if references and len(words) >= MIN_WORDS_JUDGED:
         shares = word_histogram([word.lower() for word in words])

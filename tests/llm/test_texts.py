@@ -68,6 +68,14 @@ def test_quality_figures_and_verdicts(spark, languages):
     assert text_divergence.learn_references(table(spark, [])) == {}
 
 
+def test_texts_of_few_letters_are_judged(spark, languages):
+    references = text_divergence.learn_references(languages)
+    for text in (" ".join(str(7**40 + at) for at in range(60)), " ".join("=" * at + "|" * 20 for at in range(60))):
+        figures = text_divergence.judge(text, references)
+        assert figures["class_distance"] > text_divergence.MAX_CLASS_DISTANCE
+        assert not figures["base_failed"] and not figures["kept"]
+
+
 def test_js_distance():
     one, other = np.array([1.0, 1, 0]), np.array([0.0, 0, 5])
     assert text_divergence.js_distance(one, 3 * one) == 0
