@@ -1,7 +1,8 @@
-"""Small helpers shared by operators that run Python over Arrow batches."""
+"""Small helpers shared by the operators: texts in Arrow batches, and columns."""
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -42,3 +43,9 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether crc32 of the id as text falls in ``fold`` of ``folds``; FALSE for a NULL id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case and everything else as it is; ``lower`` would change letters beyond ASCII too."""
+    plain = F.length(text) == F.octet_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))

@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm import language_id, multiset_hash, rank_codec, text_divergence
-from cutover.llm.batches import in_fold
+from cutover.llm import language_id, merkle, multiset_hash, rank_codec, text_divergence, whitening
+from cutover.llm.batches import in_fold, lower_ascii
 from cutover.llm.lattice_scores import score_documents
+from cutover.llm.license_scan import scan_licenses
 from cutover.llm.packing import pack_documents
 from cutover.llm.pieces import tokenizer_file
 from cutover.llm.simhash import near_duplicates
@@ -107,3 +108,29 @@ def web_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_archives(spark, folder, columns).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that every document names, by phrases and by whole notices."""
+    return scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def merkle_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A hash and a proof for every document, and whether the proof still holds after some texts were changed.
+
+    One document in five is checked with its text in lower case, as if it had been tampered with.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    leaf = lambda text: merkle.row_hash(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    changed = F.when(in_fold(F.col("doc_id"), 5, 0), F.unhex(leaf(lower_ascii(F.col("text")))))
+    proofs = merkle.merkle_manifest(docs, "source", ["doc_id"], leaf(F.col("text")), doc_id=F.col("doc_id"), changed=changed)
+    shown = F.coalesce(merkle.digest_text(F.col("changed")), F.col("leaf"))
+    folded = proofs.select("doc_id", "leaf", "subroot", "root", merkle.path_hash(F.col("path")).alias("proof_sha256"), merkle.fold(shown, F.col("path")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable embedding along the first eight principal components of all, with variance one in each."""
+    rows = read_table(spark, base_dir, "embeddings")
+    steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 1024) + 100_000)
+    return whitening.whiten(rows, "vec_id", F.when(whitening.usable(F.col("embedding")), steps))
