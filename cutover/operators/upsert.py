@@ -11,12 +11,14 @@ the record's order key) and the number of records applied. Summaries combine by
   share of the records does not gather them in one task.
 
 Redelivered copies are removed by delivery id before counting. An existing
-table is updated by ``upsert_rows``, which touches only the batch's keys.
+table keeps a record of the deliveries applied to it: its rows hold only the times of
+the first and last one, by which a late delivery couldn't be told from one already
+counted. ``upsert_rows`` then touches only the batch's keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,8 +81,12 @@ def render_versioned(
     last_cols: Sequence[str],
     time_col: str,
     columns: Sequence[str],
+    more: Sequence[str] = (),
 ) -> DataFrame:
-    """Versioned rows: version = records applied, active, created/updated from the first/last record."""
+    """Versioned rows: version = records applied, active, created/updated from the first/last record.
+
+    ``more`` names columns of ``state`` to keep beside ``columns``.
+    """
     fields = {k: F.col(k) for k in keys}
     fields.update({c: F.col(f"_first.{c}") for c in first_cols})
     fields.update({c: F.col(f"_last.{c}") for c in last_cols})
@@ -88,7 +94,7 @@ def render_versioned(
     fields["is_active"] = F.lit(True)
     fields["created_at"] = F.col(f"_first.{ORDER}.{time_col}")
     fields["updated_at"] = F.col(f"_last.{ORDER}.{time_col}")
-    return state.select(*[fields[c].alias(c) for c in columns])
+    return state.select(*[fields[c].alias(c) for c in columns], *more)
 
 
 def render_counter(
@@ -101,8 +107,9 @@ def render_counter(
     count_col: str = "envios",
     status_col: str = "status",
     new_status: str = "novo",
+    more: Sequence[str] = (),
 ) -> DataFrame:
-    """Counter rows: the count of submissions, first-record fields, last payload."""
+    """Counter rows: the count of submissions, first-record fields, last payload; ``more`` as in ``render_versioned``."""
     fields = {key: F.col(key)}
     fields.update({c: F.col(f"_first.{c}") for c in first_cols})
     fields.update({c: F.col(f"_last.{c}") for c in last_cols})
@@ -110,22 +117,35 @@ def render_counter(
     fields[status_col] = F.lit(new_status)
     fields["created_at"] = F.col(f"_first.{ORDER}.{time_col}")
     fields["updated_at"] = F.col(f"_last.{ORDER}.{time_col}")
-    return state.select(*[fields[c].alias(c) for c in columns])
+    return state.select(*[fields[c].alias(c) for c in columns], *more)
+
+
+def came_first() -> Column:
+    """For ``upsert_rows``: whether a batch's first record precedes all that were applied to the row before.
+
+    Rows without a record of those go by their own times.
+    """
+    return F.coalesce(F.col("_new._earliest"), F.col("_new.created_at") < F.col("_old.created_at"))
+
+
+def came_last() -> Column:
+    """Like ``came_first``, for a batch's last record and those before it."""
+    return F.coalesce(F.col("_new._latest"), F.col("_new.updated_at") > F.col("_old.updated_at"))
 
 
 def upsert_rows(
     table: DataFrame,
     rows: DataFrame,
     keys: Sequence[str],
-    taken: Sequence[str],
+    taken: Mapping[str, Column],
     added: Sequence[str] = (),
 ) -> DataFrame:
     """``table`` after upserting ``rows``, one per key: new keys are inserted, others updated.
 
-    An update takes the columns ``taken`` from the new row and adds the counts
-    ``added`` to the table's. Every other column keeps its value, also those
-    that ``rows`` doesn't have, which are NULL in inserted rows. Rows without
-    a match in ``rows`` stay as they are. Keys with a NULL part match nothing.
+    An update takes each column of ``taken`` from the new row if its condition, over the structs
+    ``_old`` and ``_new``, is true, and adds the counts ``added`` to the table's. Every other
+    column keeps its value, also those that ``rows`` doesn't have, which are NULL in inserted
+    rows. Rows without a match in ``rows`` stay as they are. Keys with a NULL part match nothing.
     """
     old = table.select(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)], F.struct("*").alias("_old"))
     new = rows.select(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)], F.struct("*").alias("_new"))
@@ -134,17 +154,26 @@ def upsert_rows(
     for c in table.columns:
         was = F.col(f"_old.`{c}`")
         now = F.col(f"_new.`{c}`") if c in rows.columns else F.lit(None)
-        updated = now if c in taken else was + now if c in added else was
+        updated = F.when(taken[c], now).otherwise(was) if c in taken else was + now if c in added else was
         value = F.when(F.col("_old").isNull(), now).when(F.col("_new").isNull(), was).otherwise(updated)
         out.append(value.cast(table.schema[c].dataType).alias(c))
     return both.select(*out)
 
 
-def not_yet_applied(table: DataFrame, records: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
-    """Records later than the last update of their key's row, so that applying a batch again changes nothing."""
-    last = table.groupBy(*keys).agg(F.max("updated_at").alias("_updated"))
-    known = records.join(last, list(keys), "left")
-    return known.filter(F.col("_updated").isNull() | (F.col(time_col) > F.col("_updated"))).drop("_updated")
+def not_applied(records: DataFrame, applied: DataFrame, delivery_id: str = "inbox_id") -> DataFrame:
+    """Each delivery of ``records`` once, without those whose id is in ``applied``."""
+    return dedupe_deliveries(records, delivery_id).join(applied.select(delivery_id), delivery_id, "left_anti").select(*records.columns)
+
+
+def place_summaries(state: DataFrame, applied: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """Summaries with ``_earliest`` and ``_latest``: whether they begin before, and end after, the ``applied`` deliveries of their key.
+
+    Both are NULL for a key without any.
+    """
+    near = applied.join(state.select(*keys), list(keys), "left_semi")
+    span = near.groupBy(*keys).agg(F.min(order_key(order_cols)).alias("_from"), F.max(order_key(order_cols)).alias("_to"))
+    placed = state.join(span, list(keys), "left")
+    return placed.withColumns({"_earliest": F.col(f"_first.{ORDER}") < F.col("_from"), "_latest": F.col(f"_last.{ORDER}") > F.col("_to")})
 
 
 def update_where(

@@ -2,12 +2,14 @@
 
 import datetime
 import random
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from cutover.operators import upsert as U
 from cutover.plans import webhooks as W
+from cutover.sources.store import TableStore
 
 T0 = datetime.datetime(2024, 1, 1)
 INBOX = (
@@ -155,34 +157,61 @@ def split_by_time(rows):
     return [r for r in rows if r[2] < cut], [r for r in rows if r[2] >= cut]
 
 
-def test_applying_to_an_existing_table_equals_one_pass(spark):
+KINDS = {
+    "mql_candidates": ("mql_candidate", W.mql_summary, W.mql_render),
+    "lp_leads": ("lp_lead", W.lp_summary, W.lp_render),
+}
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def new_store(spark):
+    return TableStore(spark, tempfile.mkdtemp(prefix="deliver-test-"))
+
+
+@pytest.mark.parametrize("table", sorted(KINDS))
+def test_batches_that_overlap_in_time_equal_one_pass_in_any_order(spark, table):
+    rows = make_inbox(500, seed=9)
+    rows = [(*row[:2], T0 if row[0] % 3 == 0 else row[2], *row[3:]) for row in rows]  # many deliveries share a time
+    inbox = lambda part: spark.createDataFrame(part, INBOX)
+    kind, summary, render = KINDS[table]
+    once = rows_of(render(summary(W.records_of(inbox(rows), kind))))
+    odd, even = [r for r in rows if r[0] % 2], [r for r in rows if r[0] % 2 == 0]
+    for batches in ((odd, even), (even, odd + even[:20])):
+        store = new_store(spark)
+        for batch in (*batches, batches[0]):
+            after = W.deliver(store, table, inbox(batch))
+        assert rows_of(after) == once
+
+
+def test_a_table_without_a_record_of_deliveries_goes_by_its_times(spark):
     rows = make_inbox(500, seed=9)
     early, late = split_by_time(rows)
-    for kind, summary, render, apply in (
-        ("mql_candidate", W.mql_summary, W.mql_render, W.apply_mql),
-        ("lp_lead", W.lp_summary, W.lp_render, W.apply_lp),
-    ):
+    for table, (kind, summary, render) in KINDS.items():
         records = lambda part: W.records_of(spark.createDataFrame(part, INBOX), kind)
-        after = apply(render(summary(records(early))), records(late))
-        once = sorted(map(tuple, render(summary(records(rows))).collect()))
-        assert sorted(map(tuple, after.collect())) == once, kind
-        assert sorted(map(tuple, apply(after, records(late)).collect())) == once, kind
+        store, version = new_store(spark), "v1"
+        store.publish(version, {table: store.write(version, table, render(summary(records(early))))})
+        once = rows_of(render(summary(records(rows))))
+        for _ in range(2):
+            assert rows_of(W.deliver(store, table, spark.createDataFrame(late, INBOX))) == once, table
 
 
 def test_an_upsert_leaves_other_rows_and_columns_alone(spark):
     rows = make_inbox(300, seed=4)
     early, late = split_by_time(rows)
-    leads = W.lp_render(W.lp_summary(W.records_of(spark.createDataFrame(early, INBOX), "lp_lead")))
+    inbox = lambda part: spark.createDataFrame(part, INBOX)
+    applied = lambda kind: W.records_of(inbox(early), kind)
+    leads = W.lp_render(W.lp_summary(applied("lp_lead")))
     leads = leads.withColumns({"status": F.lit("contatado"), "owner": F.lit("ana")})  # edited by people
-    nothing = W.records_of(spark.createDataFrame([], INBOX), "lp_lead")
-    assert sorted(map(tuple, W.apply_lp(leads, nothing).collect())) == sorted(map(tuple, leads.collect()))
-    after = {r["dedupe_key"]: r for r in W.apply_lp(leads, W.records_of(spark.createDataFrame(late, INBOX), "lp_lead")).collect()}
+    assert rows_of(W.apply_lp(leads, applied("lp_lead"), W.records_of(inbox([]), "lp_lead"))) == rows_of(leads)
+    after = {r["dedupe_key"]: r for r in W.apply_lp(leads, applied("lp_lead"), W.records_of(inbox(late), "lp_lead")).collect()}
     known = {r["dedupe_key"] for r in leads.collect()}
     assert {(r["status"], r["owner"]) for key, r in after.items() if key in known} == {("contatado", "ana")}
     assert {(r["status"], r["owner"]) for key, r in after.items() if key not in known} <= {("novo", None)}
 
-    candidates = W.mql_render(W.mql_summary(W.records_of(spark.createDataFrame(early, INBOX), "mql_candidate")))
-    candidates = candidates.withColumn("is_active", F.lit(False))
+    candidates = W.mql_render(W.mql_summary(applied("mql_candidate"))).withColumn("is_active", F.lit(False))
     touched = {(r[5], r[6]) for r in late if r[3] == "mql_candidate"}
-    after = W.apply_mql(candidates, W.records_of(spark.createDataFrame(late, INBOX), "mql_candidate")).collect()
+    after = W.apply_mql(candidates, applied("mql_candidate"), W.records_of(inbox(late), "mql_candidate")).collect()
     assert all(r["is_active"] == ((r["cnpj"], r["person_name"]) in touched) for r in after)
