@@ -51,6 +51,22 @@ def align_to_target(df: DataFrame, target: Sequence[TargetColumn], allow_drift:
     return df.select(*out)
 
 
+def blocking_references(references: Iterable[tuple[str, str, str, str]], loaded: Iterable[str], outside: Iterable[str] | None = None) -> list[tuple[str, str, str, str]]:
+    """Declared keys ``(child, column, parent, parent column)`` from a table outside a load into one that it replaces.
+
+    Such a key blocks the load even if no child row uses it. ``outside`` limits the children to existing tables.
+    """
+    loaded, outside = set(loaded), None if outside is None else set(outside)
+    return [key for key in references if key[2] in loaded and key[0] not in loaded and (outside is None or key[0] in outside)]
+
+
+def check_references(references, loaded: Iterable[str], outside: Iterable[str] | None = None) -> None:
+    """Raise ``LoadGateError`` if any reference blocks the load."""
+    found = [f"{child}.{column} to {parent}" for child, column, parent, _ in blocking_references(references, loaded, outside)]
+    if found:
+        raise LoadGateError(f"tables outside the load refer to tables in it: {found}")
+
+
 # Dated backup tables are skipped with a warning.
 BACKUP_NAME = re.compile(r"(_bak|_backup)_\d{8}$")
 

@@ -4,14 +4,16 @@ Steps of one run (``reload``):
 
 1. Gate: every source table needs a verdict; unknown, missing or reserved
    names stop the run before anything is written.
+   So does a declared foreign key by which a table outside the load refers to one in it.
 2. Snapshot: each source is read once and written to the new version's
    folder. Everything after this reads only the snapshot, so load, merge and
-   checks agree even while the source keeps changing.
+   checks agree even while the source keeps changing. Each copy must hold exactly the rows
+   that were read: a hash over all of them, taken on the way, must equal that of the written files.
 3. Merge: the profile and deal merges run on the snapshot and are written as
    the published copies of ``chief_profiles`` and ``crm_deals``.
 4. Check before publishing: merge fidelity must be exact, and the rows and columns of
-   the written files must match those read from the source, which were counted on the way. Next ids and per-column statistics are
-   recorded with the version.
+   the written files must match those read from the source, which were counted on the way. Next ids, per-column
+   statistics and the time up to which each source was read are recorded with the version.
 5. Publish: one manifest switch makes all tables current together.
 
 A failure anywhere leaves the previous manifest current; the partial folders
@@ -29,14 +31,16 @@ from pyspark.sql import functions as F
 
 from cutover.functions.times import wall_time
 from cutover.operators import checks as C
+from cutover.operators import compare
 from cutover.operators import merge as M
 from cutover.operators import upsert as U
-from cutover.operators.load import Gate
+from cutover.operators.load import Gate, check_references
 from cutover.plans import deals as D
 from cutover.plans import integrity as I
 from cutover.plans import profiles as P
 from cutover.sources.store import TableStore, store_for
 from cutover.sources.tables import read_tables
+from cutover.streaming.incremental import changes_name, read_copy
 
 LISTED = I.CONSOLIDATED_TABLES
 
@@ -49,7 +53,13 @@ class ReloadError(RuntimeError):
     """A check failed before publishing; the previous version stays current."""
 
 
-def _parallel(fn, items):
+def unmerged_name(name: str) -> str:
+    """The stored rows of a merged table as its source has them."""
+    return f"{name}__unmerged"
+
+
+def run_together(fn, items) -> list:
+    """``fn`` of each item, run as concurrent Spark jobs."""
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
         return list(pool.map(fn, items))
 
@@ -63,6 +73,7 @@ def reload(
     seeds: Mapping[str, DataFrame] | None = None,
     blocking_foreign_keys=(),
     mode: str = "merge",
+    references=I.REFERENCES,
 ) -> DataFrame:
     """Run the whole job; returns per-table source and target row counts with status.
 
@@ -82,12 +93,16 @@ def reload(
     ``blocking_foreign_keys`` lists declared keys as ``(child, column, child
     id, parent, parent column)``; any child row without its parent stops the
     run before publishing.
+
+    ``references`` lists declared keys as ``(child, column, parent, parent column)``. One from a published
+    table outside this load into a loaded table stops the run before anything is written.
     """
     if mode not in ("merge", "load"):
         raise ValueError("mode must be 'merge' or 'load'")
     step = on_step or (lambda name: None)
     gate = gate or Gate(LISTED)
     names = gate.check(sources.keys(), store.tables().keys())
+    check_references(references, names, store.tables().keys())
     step("gated")
 
     version = store.begin()
@@ -95,12 +110,19 @@ def reload(
     read = {name: Observation() for name in names}
 
     def stage(name):
-        counted = sources[name].observe(read[name], F.count(F.lit(1)).alias("rows"))
+        source = sources[name]
+        until = F.max(change_time(source)).cast("string").alias("until")
+        counted = source.observe(read[name], *compare.digest(compare.row_hash(source)), until)
         return name, store.write(version, f"{SNAPSHOT}/{name}", counted)
 
-    snap_paths = dict(_parallel(stage, names))
-    source_rows = {name: one.get["rows"] for name, one in read.items()}  # as read, whatever was written
+    snap_paths = dict(run_together(stage, names))
+    was_read = {name: one.get for name, one in read.items()}  # whatever was written
+    source_rows = {name: one["rows"] for name, one in was_read.items()}
     snap = {n: store.read_path(p) for n, p in snap_paths.items()}
+    copied = dict(run_together(lambda n: (n, snap[n].agg(*compare.digest(compare.row_hash(snap[n]))).first()), names))
+    changed = [n for n in names if (copied[n]["rows"], copied[n]["content"]) != (was_read[n]["rows"], was_read[n]["content"])]
+    if changed:
+        raise ReloadError(f"copies differ from what was read: {changed}")
     step("snapshot")
     # Tables the merge leaves as 1:1 copies are final now: start their statistics while the
     # merges run. The result is one row per column, small enough to collect.
@@ -119,6 +141,8 @@ def reload(
             out_paths["crm_deals"] = store.write(version, f"{PUBLISHED}/crm_deals", merged_deals)
             step("merged crm_deals")
         published = {n: store.read_path(p) for n, p in out_paths.items()}
+        out_paths |= {unmerged_name(n): snap_paths[n] for n in ("chief_profiles", "crm_deals")}
+        out_paths |= {changes_name(n): None for n in out_paths}  # a full copy holds all earlier changes
         current = store.tables()
         for name, rows in (seeds or {}).items():
             held = store.read(name) if name in current else None
@@ -130,13 +154,13 @@ def reload(
         # The checks read the written version independently; run them as concurrent Spark jobs.
         checks = merge_checks(published, snap) if mode == "merge" else {}
         checks.update({
-            "next_ids": lambda: {r["table_name"]: r["next_id"] for r in C.key_high_water(published, I.ID_COLUMNS).collect()},
+            "next_ids": lambda: {r["table_name"]: r["next_id"] for r in C.key_high_water(published, {n: c for n, c in I.ID_COLUMNS.items() if n in published}).collect()},
             "table_stats": lambda: C.table_stats({n: published[n] for n in merged_names}).collect() if merged_names else [],
             "report": lambda: C.reconcile_counts(sources, published, names, source_rows).collect(),
         })
         keys = list(checks)
-        results = dict(zip(keys, _parallel(lambda k: checks[k](), keys)))
-        fidelity, accounting = _merge_results(results)
+        results = dict(zip(keys, run_together(lambda k: checks[k](), keys)))
+        fidelity, accounting = merge_results(results)
         step("fidelity")
         step("stats")
         rows = results["report"]
@@ -173,7 +197,13 @@ def reload(
         store.publish(
             version,
             out_paths,
-            meta={"next_ids": ids, "fidelity": fidelity, "accounting": accounting, "table_stats": stats_path},
+            meta={
+                "next_ids": ids,
+                "fidelity": fidelity,
+                "accounting": accounting,
+                "table_stats": stats_path,
+                "reloaded_until": {name: one["until"] for name, one in was_read.items()},
+            },
         )
         step("published")
     except BaseException:
@@ -191,59 +221,18 @@ def change_time(table: DataFrame):
     return F.coalesce(*[F.col(c) for c in ("updated_at", "created_at", "received_at") if c in table.columns])
 
 
-def reload_changes(sources: Mapping[str, DataFrame], store: TableStore, since=None, whole=("profile_sources",)) -> DataFrame:
-    """Bring all published tables up to date from the source rows changed since the last load.
-
-    A row counts as changed at or after ``since``, by default the watermark stored with the
-    published tables, or if it has no time. Changed rows replace the copy's rows with the same
-    value in the table's first column; tables in ``whole`` have no row key and are
-    replaced. Both merges then run on the new rows. Every table is checked against the rows
-    put together for it, and all are published in one switch with the new watermark.
-    Returns changed and published rows per table.
-    """
-    since = since or store.meta()["reloaded_until"]
-    names = Gate(LISTED).check(sources.keys(), store.tables().keys())
-    version = store.begin()
-    staged, changed, expected = {}, {name: Observation() for name in names}, {name: Observation() for name in names}
-    rows = F.count(F.lit(1)).alias("rows")
-
-    def stage(name):
-        source = sources[name]
-        new = source if name in whole else source.filter((change_time(source) >= wall_time(since)) | change_time(source).isNull())
-        new = new.observe(changed[name], rows, F.max(change_time(source)).cast("string").alias("until"))
-        staged[name] = store.read_path(store.write(version, f"{SNAPSHOT}/{name}", new))
-
-    def current(name):
-        if name in whole:
-            return staged[name]
-        key = staged[name].columns[0]
-        return store.read(name).join(staged[name].select(key).distinct(), key, "left_anti").select(*staged[name].columns).unionByName(staged[name])
-
-    def write(name, table):
-        return store.write(version, f"{PUBLISHED}/{name}", table.observe(expected[name], rows))
-
-    _parallel(stage, names)
-    merged = ["chief_profiles", "crm_deals"]
-    paths = dict(_parallel(lambda name: (name, write(name, current(name))), [n for n in names if n not in merged]))
-    fresh = {name: store.read_path(path) for name, path in paths.items()}
-    paths["chief_profiles"] = write("chief_profiles", P.merge_profiles(current("chief_profiles"), fresh["profile_sources"]))
-    paths["crm_deals"] = write("crm_deals", D.merge_deals(current("crm_deals"), fresh["deal_sources"]))
-    counts = dict(_parallel(lambda name: (name, store.read_path(paths[name]).count()), names))
-    wrong = {name: n for name, n in counts.items() if n != expected[name].get["rows"]}
-    if wrong:
-        raise ReloadError(f"tables written short: {wrong}")
-    until = max([str(since), *(one.get["until"] for one in changed.values() if one.get["until"])])
-    store.publish(version, paths, meta={"reloaded_until": until})
-    return store.spark.createDataFrame(
-        [(name, changed[name].get["rows"], counts[name]) for name in names], "table_name string, changed_rows bigint, target_rows bigint"
-    )
-
-
 def merge_checks(merged: Mapping[str, DataFrame], sources: Mapping[str, DataFrame]) -> dict:
     """Fidelity and key accounting of both merges, as callables for concurrent runs."""
     return {
         "fidelity_profiles": lambda: P.profile_fidelity(merged["chief_profiles"], sources["profile_sources"]).first().asDict(),
         "fidelity_deals": lambda: D.deal_fidelity(merged["crm_deals"], sources["deal_sources"]).first().asDict(),
+        **merge_accounts(sources),
+    }
+
+
+def merge_accounts(sources: Mapping[str, DataFrame]) -> dict:
+    """Key accounting of both merges, as callables for concurrent runs."""
+    return {
         "accounting_profiles": lambda: M.merge_accounting(
             "id", sources["chief_profiles"], P.profile_source_keys(sources["profile_sources"])
         ).first().asDict(),
@@ -253,7 +242,7 @@ def merge_checks(merged: Mapping[str, DataFrame], sources: Mapping[str, DataFram
     }
 
 
-def _merge_results(results: dict) -> tuple[dict, dict]:
+def merge_results(results: dict) -> tuple[dict, dict]:
     """Fidelity and accounting from the check results; raises when a merge diverged."""
     if "fidelity_profiles" not in results:
         return {}, {}
@@ -268,12 +257,12 @@ def _merge_results(results: dict) -> tuple[dict, dict]:
 def merge_only(sources: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
     """Merge the enrichment sources into the published profiles and deals, without a reload.
 
-    The two merged tables are checked for fidelity and published in one
+    The merges start from the tables' own rows, not from an earlier merge. The two merged tables are checked for fidelity and published in one
     switch; every other published table stays as it is. Returns, per merge,
     the source, matched and discarded key counts and the fidelity result.
     """
     version = store.begin()
-    base = {"chief_profiles": store.read("chief_profiles"), "crm_deals": store.read("crm_deals")}
+    base = {n: read_copy(store, unmerged_name(n) if unmerged_name(n) in store.tables() else n) for n in ("chief_profiles", "crm_deals")}
     staged = {n: store.read_path(store.write(version, f"{SNAPSHOT}/{n}", sources[n])) for n in ("profile_sources", "deal_sources")}
     paths = {
         "chief_profiles": store.write(version, f"{PUBLISHED}/chief_profiles", P.merge_profiles(base["chief_profiles"], staged["profile_sources"])),
@@ -282,8 +271,8 @@ def merge_only(sources: Mapping[str, DataFrame], store: TableStore) -> DataFrame
     merged = {n: store.read_path(p) for n, p in paths.items()}
     checks = merge_checks(merged, {**base, **staged})
     keys = list(checks)
-    fidelity, accounting = _merge_results(dict(zip(keys, _parallel(lambda k: checks[k](), keys))))
-    store.publish(version, paths, meta={"fidelity": fidelity, "accounting": accounting})
+    fidelity, accounting = merge_results(dict(zip(keys, run_together(lambda k: checks[k](), keys))))
+    store.publish(version, paths | {changes_name(n): None for n in paths}, meta={"fidelity": fidelity, "accounting": accounting})
     rows = [
         (name, a["source_keys"], a["matched"], a["discarded"], fidelity[name]["checked"], fidelity[name]["divergent"])
         for name, a in accounting.items()
@@ -295,7 +284,7 @@ def merge_only(sources: Mapping[str, DataFrame], store: TableStore) -> DataFrame
 
 def validate(sources: Mapping[str, DataFrame], store: TableStore, names=LISTED) -> DataFrame:
     """Compare sources with their published copies; writes nothing, and fails if a copy is missing."""
-    published = {n: store.read(n) for n in names if n in store.tables()}
+    published = {n: read_copy(store, n) for n in names if n in store.tables()}
     return C.reconcile_counts(sources, published, names).select(
         "table_name", "source_rows", "target_rows", "status", "source_only_columns", "target_only_columns", "verdict"
     )

@@ -83,7 +83,7 @@ def lead_quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def deal_lead_scores_after_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lead score computed on deals after the deal merge."""
-    return L.lead_quality_score(deal_merge(spark, base_dir))
+    return L.lead_quality_score(merge_deals(read_table(spark, base_dir, "crm_deals"), read_table(spark, base_dir, "deal_sources")))
 
 
 def deal_projection(spark: SparkSession, base_dir: str) -> DataFrame:

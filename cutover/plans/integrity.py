@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutover.operators import checks as C
+from cutover.operators.load import blocking_references
 from cutover.sources.tables import read_table, read_tables
 
 # The twelve tables the consolidation job loads.
@@ -70,6 +71,16 @@ FOREIGN_KEYS = [
     ("fin_contracts", "cliente_uuid", "conta_azul_id", "fin_people", "conta_azul_id"),
 ]
 
+# All declared foreign keys, also of tables that are loaded apart: (child, column, parent, parent column).
+REFERENCES = [
+    ("page_views", "chief_id", "chief_profiles", "id"),
+    ("page_views", "startup_id", "companies", "id"),
+    ("job_ads", "company_id", "companies", "id"),
+    ("fin_contracts", "cliente_uuid", "fin_people", "conta_azul_id"),
+    ("fin_invoices", "contrato_uuid", "fin_contracts", "conta_azul_id"),
+    ("fin_events", "categoria_uuid", "fin_categories", "conta_azul_id"),
+]
+
 # Key columns whose duplicates are hard errors after a load, and orphan rules audited then.
 AUDIT_UNIQUE = [
     ("chief_profiles", "id"),
@@ -209,3 +220,15 @@ def integrity_findings(tables: dict[str, DataFrame], lag: DataFrame, parents) ->
     keyed = {table for table, _, _ in UNIQUE_KEYS}
     without_key = [name for name in tables if name not in keyed]
     return C.integrity_report(lag, ID_COLUMNS, unique, C.orphan_audit(tables, parents), without_key)
+
+
+def reload_reference_gate(spark: SparkSession, base_dir: str, loaded=("chief_profiles", "companies", "fin_people", "fin_contracts")) -> DataFrame:
+    """Declared keys by which tables outside a load of ``loaded`` refer to it, with the child rows that use each.
+
+    Any of them stops such a load; run this first to see what has to be loaded along.
+    """
+    parts = []
+    for child, column, parent, _ in blocking_references(REFERENCES, loaded):
+        names = [F.lit(value).alias(name) for name, value in (("child_table", child), ("child_column", column), ("parent_table", parent))]
+        parts.append(read_table(spark, base_dir, child).agg(*names, F.count(column).alias("child_rows")))
+    return C.union_all(parts) if parts else spark.createDataFrame([], "child_table string, child_column string, parent_table string, child_rows bigint")

@@ -87,7 +87,7 @@ class TableStore:
         """Make ``tables`` (name to folder) current in one switch.
 
         With ``keep_others`` tables of the previous manifest that are not in
-        ``tables`` stay published unchanged.
+        ``tables`` stay published unchanged. A table without any folder is no longer published.
         """
         current = self.manifest()
         seq = (current["seq"] + 1) if current else 1
@@ -97,7 +97,7 @@ class TableStore:
             "seq": seq,
             "version": version,
             "published_at": datetime.datetime.now(datetime.timezone.utc).isoformat(),
-            "tables": merged,
+            "tables": {name: path for name, path in merged.items() if path},
             "meta": {**(current.get("meta", {}) if current else {}), **(meta or {})},
         }
         data = json.dumps(body, sort_keys=True, default=str).encode("utf-8")
@@ -131,24 +131,22 @@ class TableStore:
         df.write.mode("errorifexists").parquet(target)
         return target
 
-    def append(
-        self, version: str, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, most: int = 8
-    ) -> list[str]:
+    def append(self, version: str, name: str, rows: DataFrame) -> list[str]:
         """Write only ``rows`` and return the folders that now make up table ``name``, oldest first.
 
-        Folders merged equally often become one, through ``combine``, once there are more
-        than ``most`` of them. A row is thus rewritten a few times in all, however
-        often the table grows. Nothing is current until the folders are published.
+        Nothing is current until the folders are published.
         """
         held = self.tables().get(name) or []
-        paths = [*(held if isinstance(held, list) else [held]), self.write(version, name, rows)]
-        level = 0
-        while len(same := [path for path in paths if _merges(path) == level]) > most:
-            level += 1
-            merged = self.write(version, f"{name}__merged{level}", combine(self.read_path(same)))
-            paths.insert(paths.index(same[0]), merged)
-            paths = [path for path in paths if path not in same]
-        return paths
+        return [*(held if isinstance(held, list) else [held]), self.write(version, name, rows)]
+
+    def compact(self, name: str, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite a table that ``append`` has grown as one folder, its rows combined by ``combine``.
+
+        A job for the table's owner to run when reading many folders gets slow; no other
+        writer may publish meanwhile.
+        """
+        version = self.begin()
+        self.publish(version, {name: [self.write(version, name, combine(self.read(name)))]})
 
     def read_path(self, path) -> DataFrame:
         """One folder, or a list of folders holding parts of one table."""
@@ -171,12 +169,6 @@ class TableStore:
         return dict(m.get("meta", {})) if m else {}
 
 
-def _merges(path: str) -> int:
-    """How often the rows of a folder written by ``append`` were merged."""
-    found = re.search(r"__merged(\d+)$", path)
-    return int(found[1]) if found else 0
-
-
 def replace_table(store: TableStore, name: str, df: DataFrame, columns) -> DataFrame:
     """Replace a stored table with ``df`` cast to its declared ``(name, type)`` columns, in one switch.
 

@@ -69,7 +69,7 @@ def test_a_batch_split_over_micro_batches_is_applied_whole(spark, table):
 def test_a_small_batch_writes_only_its_own_rows(spark):
     inbox = spark.read.parquet(os.path.join(DATA, "sf0.01", "lead_webhooks.parquet"))
     store = TableStore(spark, tempfile.mkdtemp(prefix="inbox-small-"))
-    consumer = InboxConsumer(store, "leads", *TABLES["leads"][:2], compact_after=3)
+    consumer = InboxConsumer(store, "leads", *TABLES["leads"][:2])
     few = [r[0] for r in inbox.filter("kind = 'lp_lead'").select("inbox_id").distinct().orderBy("inbox_id").limit(9).collect()]
     consumer.process(inbox.filter(~F.col("inbox_id").isin(few)), 0)
     for epoch, one in enumerate(few[:2], 1):
@@ -80,9 +80,14 @@ def test_a_small_batch_writes_only_its_own_rows(spark):
             assert store.read_path(paths[-1]).count() == 1
     for epoch, one in enumerate(few[2:], 3):
         consumer.process(inbox.filter(F.col("inbox_id") == one), epoch)
-    assert all(len(paths) <= 6 for paths in store.tables().values())
     want = sorted(map(tuple, TABLES["leads"][3](inbox).collect()))
     assert sorted(map(tuple, W.lp_render(consumer.state()).collect())) == want
+    consumer.compact()
+    assert all(len(paths) == 1 for paths in store.tables().values())
+    assert sorted(map(tuple, W.lp_render(consumer.state()).collect())) == want
+    seq = store.manifest()["seq"]
+    consumer.process(inbox, 99)  # every delivery was applied before
+    assert store.manifest()["seq"] == seq
 
 
 def test_incremental_load_law(spark):
@@ -93,11 +98,14 @@ def test_incremental_load_law(spark):
     out = INC.apply_incremental(store, "p", src, "id")
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, src.collect()))
     assert datetime.datetime.fromisoformat(store.meta()["watermark"]["p"]) >= w
-    base = store.tables()["p"][0]
+    base = store.tables()["p"]
     few = src.filter("id % 50 = 0").withColumns({"updated_at": F.lit("2027-01-01").cast("timestamp_ntz"), "name": F.lit("changed")})
     newer = src.filter("id % 50 <> 0").unionByName(few)
     for _ in range(2):
         again = INC.apply_incremental(store, "p", newer, "id")
         assert sorted(map(tuple, again.collect())) == sorted(map(tuple, newer.collect()))
-        assert store.tables()["p"][0] == base  # the copy itself isn't written again
-        assert store.read_path(store.tables()["p"][-1]).count() <= few.count() + 1  # and the row at the last watermark
+        assert store.tables()["p"] == base  # the copy itself isn't written again
+        assert store.read_path(store.tables()["p__changes"][-1]).count() <= few.count() + 1  # and the row at the last watermark
+    INC.compact_copy(store, "p")
+    assert list(store.tables()) == ["p"]
+    assert sorted(map(tuple, store.read("p").collect())) == sorted(map(tuple, newer.collect()))
