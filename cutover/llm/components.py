@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutover.llm.files import stored
+from cutover.llm.files import join_aggregate, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -20,11 +20,9 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        greater = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        greater = join_aggregate(both, "a", least=F.least("a", F.min("b"))).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         down = greater.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b")
-        least = down.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = down.join(least, "a")
+        smaller = join_aggregate(down, "a", least=F.min("b"))
         links = stored(
             smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
             .unionByName(smaller.select("a", F.col("least").alias("b")))

@@ -8,7 +8,6 @@ dictionary, and the smallest result names its language.
 from __future__ import annotations
 
 import functools
-import re
 
 import pyarrow as pa
 import zstandard
@@ -17,10 +16,10 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 SAMPLED_DOCS = 200
+MOST_DOCS = 5_000
 DICTIONARY_BYTES = 96 << 10
 BLOCK_BYTES = 1024
 NARROW_MARGIN = 0.003
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def learn_dictionaries(
@@ -28,23 +27,30 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """Lower-cased sample text per language, ``dictionary_bytes`` long at most.
 
-    The sample is bounded: for each language the ``sampled_docs`` documents whose hashed
-    ids are least, each giving an equal share. Rows without text or language are skipped.
+    The sample is bounded. Documents are taken by their hashed ids, least first, ``MOST_DOCS`` at most. Each
+    gives one passage from a place that its hash sets, no longer than a ``sampled_docs``-th of the dictionary, until
+    that is full. So long documents give equal shares, and a language of short ones uses more of
+    them. Rows without text or language are skipped.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    share = dictionary_bytes // sampled_docs * 2
+    share = max(1, dictionary_bytes // sampled_docs)
+    mark = F.xxhash64("doc_id")
+    start = F.pmod(mark, F.greatest(F.length("text") - share, F.lit(0)) + 1) + 1
+    order = Window.partitionBy("lang").orderBy("mark", "doc_id", "text")
     rows = (
-        docs.select(docs[id_col].alias("doc_id"), F.lower(docs[text_col].substr(1, share)).alias("text"), docs[lang_col].alias("lang"))
-        .filter("text is not null and lang is not null and length(text) >= 40")
+        docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"), docs[lang_col].alias("lang"))
+        .filter("text <> '' and lang is not null")
+        .select("doc_id", mark.alias("mark"), F.lower(F.substring("text", start.cast("int"), F.lit(share))).alias("text"), "lang")
         .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= sampled_docs)
+        .filter(F.col("place") <= MOST_DOCS)
+        .withColumn("before", F.sum(F.least(F.octet_length("text"), F.lit(share)) + 1).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+        .filter(F.coalesce("before", F.lit(0)) < dictionary_bytes)
         .orderBy("lang", "place")
         .select("lang", "text")
         .collect()
     )
     out: dict[str, bytes] = {}
     for row in rows:
-        out[row["lang"]] = out.get(row["lang"], b"") + row["text"].encode() + b"\n"
+        out[row["lang"]] = out.get(row["lang"], b"") + row["text"].encode()[:share] + b"\n"
     return {lang: text[:dictionary_bytes] for lang, text in out.items()}
 
 
@@ -68,7 +74,7 @@ def classify(text: str | None, packers: list[tuple[str, zstandard.ZstdCompressor
     A long text is compressed in blocks, as otherwise its own beginning would serve as its
     dictionary. The first language in order wins a tie, with a margin of 0.
     """
-    if not text or not packers or not LETTER.search(text):
+    if not text or not packers or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     data = text.lower().encode()
     blocks = [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]

@@ -10,8 +10,8 @@ The subwords and their order of frequency come from an existing SentencePiece vo
 their probabilities are learnt from the training documents.
 
 Texts are read once. Each task numbers the words of a block of documents and writes the
-documents as lists of those numbers. The distinct words of all blocks are then counted and
-scored once each, and the values go back to the blocks that use them, so nothing grows
+documents as lists of those numbers. The words of all blocks are then counted and scored, in
+a row per word and block, and the values go back to the blocks, so nothing grows
 with the corpus but tables that Spark partitions.
 """
 
@@ -26,7 +26,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutover.llm.batches import text_slices, texts_of
@@ -177,9 +177,11 @@ def score_documents(docs: DataFrame, held_out: Column, model: str, id_col: str =
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks = stored(rows.mapInArrow(number_words, BLOCKS_DDL), "word-blocks")
     texts = blocks.filter("word is null")
-    uses = F.collect_list(F.struct("block", "place")).alias("uses")
-    words = stored(blocks.filter("word is not null").groupBy("word").agg(F.sum("n").alias("n"), uses), "words")
-    learnt = words.filter("n > 0")
+    of_word = Window.partitionBy("word")  # a row per block that uses the word, so it grows by one for millions of tokens
+    first = F.row_number().over(of_word.orderBy("block", "place")) == 1
+    words = blocks.filter("word is not null").select("block", "place", "word", F.sum("n").over(of_word).alias("n"), first.alias("first"))
+    words = stored(words, "words")
+    learnt = words.filter("first and n > 0")
     known, total = learnt.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     ends = texts.filter("not held_out").count()
     train_tokens, distinct = total + ends, known + (ends > 0)
@@ -193,11 +195,12 @@ def score_documents(docs: DataFrame, held_out: Column, model: str, id_col: str =
     @F.arrow_udf("double")
     def word_score(column: pa.Array, counts: pa.Array) -> pa.Array:
         score = _scorer(name, model, shares)
-        spellings = [score(word) + math.log10(spelt) for word in column.to_pylist()]
-        whole = [math.log10(n + 10**spelling) if n else spelling for spelling, n in zip(spellings, counts.to_pylist())]
-        return pa.array(np.array(whole, np.float64) - everything)
+        places = column.dictionary_encode()  # equal words follow one another, so each is scored about once
+        spellings = np.array([score(word) + math.log10(spelt) for word in places.dictionary.to_pylist()])[places.indices.to_numpy()]
+        seen = counts.to_numpy()
+        return pa.array(np.where(seen > 0, np.log10(seen + 10**spellings), spellings) - everything)
 
-    values = words.select("uses", "n", word_score("word", "n").alias("score")).select(F.explode("uses").alias("use"), "n", "score")
+    values = words.select("block", "place", "n", word_score("word", "n").alias("score"))
 
     def add_up(texts: pa.Table, values: pa.Table) -> pa.Table:
         place = values.column("place").to_numpy()
@@ -213,7 +216,7 @@ def score_documents(docs: DataFrame, held_out: Column, model: str, id_col: str =
     scored = (
         texts.select("block", "doc_id", "held_out", "tokens")
         .groupBy("block")
-        .cogroup(values.select("use.block", "use.place", "n", "score").groupBy("block"))
+        .cogroup(values.groupBy("block"))
         .applyInArrow(add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     )
     return scored.withColumn("train_tokens", F.lit(train_tokens).cast("long"))

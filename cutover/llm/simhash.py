@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cutover.llm.batches import id_and_text
 from cutover.llm.components import components
-from cutover.llm.files import stored
+from cutover.llm.files import join_aggregate, stored
 from cutover.llm.golay import reachable
 
 SHINGLE_WORDS = 4
@@ -144,12 +144,11 @@ def near_duplicates(
                 rows, found = fuzzy_keys(part.view(np.uint64))
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(part[rows])], schema=schema)
 
-    groups = prints.groupBy("print").agg(F.min("doc_id").alias("least"))
+    groups = stored(prints.groupBy("print").agg(F.min("doc_id").alias("least")), "fingerprints")
     joined = components(links(groups.select("print").mapInArrow(keys, "key long, print long"), most))
     linked = joined.withColumnRenamed("node", "print").join(groups, "print")
-    least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_linked = stored(linked.join(least, "component").select("print", "component_id"), "groups")
-    alone = groups.join(of_linked, "print", "left_anti").select("print", F.col("least").alias("component_id"))
-    return prints.join(of_linked.unionByName(alone), "print").select(
+    of_linked = join_aggregate(linked, "component", component_id=F.min("least")).select("print", "component_id")
+    alone = groups.join(joined.select(F.col("node").alias("print")), "print", "left_anti").select("print", F.col("least").alias("component_id"))
+    return prints.join(stored(of_linked.unionByName(alone), "groups"), "print").select(  # stored, so that the rows of a hot fingerprint can be split
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutover.llm.batches import text_slices, texts_of
@@ -20,15 +22,6 @@ from cutover.llm.batches import text_slices, texts_of
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
 
-# Function words that make up a steady share of prose in each language.
-COMMON_WORDS = {
-    "de": "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach",
-    "en": "the of and to in a is that for it as was with be by on not he his but at are this have from or had an they which",
-    "es": "de la que el en y a los se del las un por con no una su para es al lo como más o pero sus le ha me si",
-    "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se ce il sont avec son ou mais",
-}
-WORD_BINS = {word: at for at, word in enumerate(sorted({word for words in COMMON_WORDS.values() for word in words.split()}))}
-
 CLASSES = ("lower-case letter", "capital", "digit", "white space", "sentence mark", "other mark", "control", "beyond ASCII")
 SENTENCE_MARKS = b".,;:!?'\"()-"
 
@@ -48,6 +41,11 @@ def _class_of(byte: int) -> int:
 CLASS_TABLE = bytes(map(_class_of, range(256)))
 CONTINUATION = bytes(range(0x80, 0xC0))  # of UTF-8: deleting these bytes leaves one byte a character
 
+COMMON_WORDS = 32  # of each language, learnt from its documents
+RARE_SHARE = 1 / 5000  # of the words that a task has seen of a language; rarer ones aren't handed on
+
+MOST_COUNTED = 1_000_000
+
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 MIN_CHARS_JUDGED = 200
@@ -61,12 +59,21 @@ def class_histogram(text: str) -> np.ndarray:
     return np.bincount(np.frombuffer(text.encode("utf-8", "replace").translate(CLASS_TABLE, CONTINUATION), np.uint8), minlength=len(CLASSES))
 
 
-def word_histogram(words: list[str]) -> np.ndarray:
-    """Occurrences of each common word, and at the end of all other words."""
-    out = np.zeros(len(WORD_BINS) + 1)
-    for at, n in Counter(map(WORD_BINS.get, words)).items():
-        out[-1 if at is None else at] = n
-    return out
+@dataclass(frozen=True)
+class Reference:
+    """What documents of one language are made of: characters per class, and its commonest words and their number."""
+
+    classes: np.ndarray
+    common: dict[str, float]
+    n_words: float
+
+    def word_histogram(self, counts: Mapping[str, float], total: float) -> np.ndarray:
+        """How often each common word of this language occurs, and at the end all other words."""
+        found = np.array([counts.get(word, 0) for word in self.common], np.float64)
+        return np.append(found, total - found.sum())
+
+    def word_distance(self, counts: Mapping[str, int], total: int) -> float:
+        return js_distance(self.word_histogram(counts, total), self.word_histogram(self.common, self.n_words))
 
 
 def js_distance(one: np.ndarray, other: np.ndarray) -> float:
@@ -80,28 +87,43 @@ def js_distance(one: np.ndarray, other: np.ndarray) -> float:
     return float(np.sqrt(min(1.0, max(0.0, split / 2))))
 
 
-def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Per language, the summed class and common-word histograms of all its documents.
+def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", words: int = COMMON_WORDS) -> dict[str, Reference]:
+    """The make-up of each language, from all documents labelled with it.
 
-    Tasks add up histograms and hand on one row per language and bin, so the driver gets
-    a table of languages by bins. Rows without text or language are skipped.
+    Tasks count all characters and words, and hand on their sums and the words with a share of at least
+    ``RARE_SHARE``, so few words are shuffled and a common word's share is off by that much at most. The
+    driver gets ``words`` words per language. Rows without text or language are skipped.
     """
-    size = len(CLASSES) + len(WORD_BINS) + 1
-    schema = pa.schema([("lang", pa.string()), ("bin", pa.int32()), ("n", pa.float64())])
+    schema = pa.schema([("lang", pa.string()), ("kind", pa.string()), ("item", pa.string()), ("n", pa.float64())])
 
     def add_up(batches):
-        sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(size))
+        classes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(CLASSES)))
+        counts: dict[str, Counter] = defaultdict(Counter)
+        totals: Counter = Counter()
         for batch in text_slices(batches, "text"):
             for lang, text in zip(batch.column("lang").to_pylist(), texts_of(batch, "text")):
-                sums[lang] += np.concatenate([class_histogram(text), word_histogram(WORD.findall(text.lower()))])
-        for lang, values in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * size), pa.array(np.arange(size, dtype=np.int32)), pa.array(values)], schema=schema)
+                found = WORD.findall(text.lower())
+                classes[lang] += class_histogram(text)
+                counts[lang].update(found)
+                totals[lang] += len(found)
+            for lang, seen in counts.items():
+                if len(seen) > MOST_COUNTED:
+                    counts[lang] = Counter(dict(seen.most_common(MOST_COUNTED // 2)))
+        rows = [(lang, "class", str(at), n) for lang, sums in classes.items() for at, n in enumerate(sums)]
+        rows += [(lang, "total", "", float(n)) for lang, n in totals.items()]
+        rows += [(lang, "word", word, float(n)) for lang, seen in counts.items() for word, n in seen.items() if n >= RARE_SHARE * totals[lang] and word.isalpha()]
+        yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)] if rows else [pa.nulls(0, field.type) for field in schema], schema=schema)
 
     known = docs.select(docs[text_col].alias("text"), docs[lang_col].alias("lang")).filter("text is not null and lang is not null")
-    sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(size))
-    for row in known.mapInArrow(add_up, "lang string, bin int, n double").groupBy("lang", "bin").agg(F.sum("n").alias("n")).collect():
-        sums[row["lang"]][row["bin"]] = row["n"]
-    return {lang: (values[: len(CLASSES)], values[len(CLASSES) :]) for lang, values in sorted(sums.items())}
+    sums = known.mapInArrow(add_up, "lang string, kind string, item string, n double").groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item"))
+    found: dict[str, dict[str, dict[str, float]]] = defaultdict(lambda: defaultdict(dict))
+    for row in sums.withColumn("place", place).filter(F.col("place") <= max(words, len(CLASSES))).orderBy("lang", "kind", "place").collect():
+        found[row["lang"]][row["kind"]][row["item"]] = row["n"]
+    return {
+        lang: Reference(np.array([kinds["class"][str(at)] for at in range(len(CLASSES))]), dict(list(kinds["word"].items())[:words]), kinds["total"][""])
+        for lang, kinds in found.items()
+    }
 
 
 def repeated_words(words: list[str]) -> int:
@@ -125,7 +147,7 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def judge(text: str | None, references: dict[str, tuple[np.ndarray, np.ndarray]]) -> dict:
+def judge(text: str | None, references: Mapping[str, Reference]) -> dict:
     """All figures of one document and the verdict; see ``quality``."""
     text = text or ""
     words = WORD.findall(text)
@@ -134,10 +156,10 @@ def judge(text: str | None, references: dict[str, tuple[np.ndarray, np.ndarray]]
     classes = class_histogram(text)
     class_distance = word_distance = None
     if references and classes.sum() >= MIN_CHARS_JUDGED:
-        class_distance = min(js_distance(classes, known) for known, _ in references.values())
+        class_distance = min(js_distance(classes, known.classes) for known in references.values())
     if references and len(words) >= MIN_WORDS_JUDGED:
-        shares = word_histogram([word.lower() for word in words])
-        word_distance = min(js_distance(shares, known) for _, known in references.values())
+        counts = Counter(map(str.lower, words))
+        word_distance = min(known.word_distance(counts, len(words)) for known in references.values())
     near = (class_distance or 0) <= MAX_CLASS_DISTANCE and (word_distance or 0) <= MAX_WORD_DISTANCE
     return {
         "n_words": len(words),
@@ -158,7 +180,7 @@ FIGURES = pa.struct(
 )
 
 
-def quality(text: Column, references: dict[str, tuple[np.ndarray, np.ndarray]]) -> Column:
+def quality(text: Column, references: Mapping[str, Reference]) -> Column:
     """A struct of counts, distances and the verdict ``kept`` for each whole text.
 
     A document fails at once with fewer than ``MIN_WORDS`` words, or if more than half of

@@ -25,7 +25,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter
 from pyspark.sql.types import StructType
 
 from cutover.llm.batches import text_slices
-from cutover.llm.files import create, new_folder, open_file
+from cutover.llm.files import create, join_aggregate, new_folder, open_file
 
 FILE_LIST = "_files.txt"
 MEMBER = struct.Struct("<4BIBBH2sHII")  # gzip header with the extra field "sl": length of the member, length of its content
@@ -67,9 +67,9 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     payload = F.coalesce(pages[payload_col].cast("binary"), F.lit(b""))
     rows = pages.select(pages[id_col].cast("long").alias("id"), pages[url_col].cast("string").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("sha1", F.sha1("payload"))
-    largest = rows.groupBy("sha1").agg(F.max("id").alias("original"))
+    rows = join_aggregate(rows, "sha1", original=F.max("id"))
     revisits = (F.octet_length("payload") >= least_bytes) & (F.col("id") != F.col("original"))
-    rows = rows.join(largest, "sha1").withColumn("original", F.when(revisits, F.col("original")))
+    rows = rows.withColumn("original", F.when(revisits, F.col("original")))
 
     def write(batches):
         batches = text_slices(batches, "payload")
@@ -106,6 +106,11 @@ def parse_head(data: bytes) -> dict[str, str]:
     return {name.decode("utf-8", "replace").strip().lower(): value.decode("utf-8", "replace").strip() for name, _, value in fields if name}
 
 
+def is_http(headers: dict[str, str]) -> bool:
+    """Whether a record's block is an HTTP message, whose own headers come before the payload; any other block is the payload."""
+    return headers.get("content-type", "").lower().startswith("application/http")
+
+
 def read_records(stream: io.BufferedReader, wanted: Callable[[dict[str, str]], bool], with_payload: bool) -> Iterator[tuple[dict[str, str], dict[str, str], bytes | None]]:
     """``(headers, HTTP headers, payload)`` of the wanted records; payloads only if asked for."""
     while start := stream.peek(4)[:4]:
@@ -122,18 +127,27 @@ def _compressed(stream, wanted, with_payload):
     size = None
     if len(first) == MEMBER.size and first[3] & 4 and first[12:14] == b"sl":
         size = MEMBER.unpack(first)[-2]
-    unpack, data = zlib.decompressobj(31), b""
-    while not unpack.eof and data.count(HEAD_END) < 2 and (chunk := stream.read(2048)):
-        data += unpack.decompress(chunk)
-    head, _, block = data.partition(HEAD_END)
-    headers = parse_head(head)
+    unpack = zlib.decompressobj(31)
+
+    def split(data: bytes) -> tuple[bytes, bytes]:
+        """The data up to its first blank line, read on as far as needed, and what follows."""
+        while not unpack.eof and HEAD_END not in data and (chunk := stream.read(2048)):
+            data += unpack.decompress(chunk)
+        head, _, rest = data.partition(HEAD_END)
+        return head, rest
+
+    head, payload = split(b"")
+    headers, http = parse_head(head), b""
+    left = int(headers.get("content-length", 0))
     take = wanted(headers)
-    http, _, payload = block.partition(HEAD_END)
+    if take and is_http(headers):
+        http, payload = split(payload)
+        left -= len(http) + len(HEAD_END)
     if take and with_payload or size is None:
         rest = []
         while not unpack.eof and (chunk := stream.read(1 << 16)):
             rest.append(unpack.decompress(chunk) if take and with_payload else unpack.decompress(chunk)[:0])
-        payload = (payload + b"".join(rest))[: max(0, int(headers.get("content-length", 0)) - len(http) - 4)]
+        payload = (payload + b"".join(rest))[: max(0, left)]
         size = stream.tell() - len(unpack.unused_data) - at
     stream.seek(at + size)
     if take:
@@ -150,9 +164,10 @@ def _plain(stream, wanted, with_payload):
         stream.seek(left, io.SEEK_CUR)
         return
     http = b""
-    while left and (line := stream.readline(left)) not in (b"\r\n", b""):
-        http, left = http + line, left - len(line)
-    left -= 2 if left else 0
+    if is_http(headers):
+        while left and (line := stream.readline(left)) not in (b"\r\n", b""):
+            http, left = http + line, left - len(line)
+        left -= 2 if left else 0
     payload = stream.read(left) if with_payload else stream.seek(left, io.SEEK_CUR) and None
     yield headers, parse_head(http), payload
 

@@ -87,3 +87,23 @@ def test_unwanted_payloads_are_skipped_in_every_kind_of_archive():
         chosen = list(warc.read_records(stream(), lambda head: head["warc-type"] == "resource", True))
         assert [payload for _, _, payload in chosen] == [b"b" * 9]
         assert [payload for _, _, payload in warc.read_records(stream(), lambda _: True, False)] == [None] * 3
+
+
+BLOCKS = {
+    "warcinfo": ("application/warc-fields", b"software: x\r\n\r\nformat: y\r\n"),
+    "resource": ("text/plain", b"one\r\n\r\ntwo " * 900),
+    "conversion": ("text/plain; charset=utf-8", "plain text é, no headers".encode()),
+    "metadata": (None, b""),
+    "response": ("application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nContent-Length: 4\r\n\r\nbody"),
+}
+
+
+def test_payloads_of_every_record_type_come_back_whole():
+    whole = []
+    for kind, (content, block) in BLOCKS.items():
+        head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nContent-Length: {len(block)}\r\n" + (f"Content-Type: {content}\r\n" if content else "")
+        whole.append(head.encode() + b"\r\n" + block + b"\r\n\r\n")
+    want = {kind: b"body" if kind == "response" else block for kind, (_, block) in BLOCKS.items()}
+    for pack in (bytes, gzip.compress, warc.gzip_member):
+        stream = io.BufferedReader(io.BytesIO(b"".join(map(pack, whole))))
+        assert {headers["warc-type"]: payload for headers, _, payload in warc.read_records(stream, lambda _: True, True)} == want

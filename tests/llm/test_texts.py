@@ -43,6 +43,41 @@ def test_texts_without_letters_have_no_language(spark, languages):
     assert none["found"]["lang"] == "und" and not none["found"]["accepted"]
 
 
+def test_signs_that_only_look_like_letters(spark, languages):
+    learnt = language_id.learn_dictionaries(languages)
+    packers = language_id.compressors(tuple(sorted(learnt.items())))
+    assert [language_id.classify(text, packers)[0] for text in ("25 ½", "² ① 7", "...")] == ["und"] * 3
+    assert language_id.classify("ª the", packers)[0] != "und"
+
+
+def test_a_language_with_only_short_documents_is_learnt(spark, languages):
+    short = "mä jä sä nö ty kö hyvä yö työ pää".split()
+    rows = [(1000 + at, " ".join(short[(at * k) % 10] for k in (1, 3, 7)), "fi") for at in range(300)]
+    learnt = language_id.learn_dictionaries(languages.unionByName(table(spark, rows)))
+    assert len(learnt["fi"]) > 3000
+    assert language_id.classify("työ sä hyvä yö mä", language_id.compressors(tuple(sorted(learnt.items()))))[0] == "fi"
+
+
+def test_documents_give_equal_shares_from_anywhere_in_them(spark):
+    rows = [(at, f"{at:04d} " * 2000, "en") for at in range(50)]
+    [content] = language_id.learn_dictionaries(table(spark, rows), sampled_docs=40, dictionary_bytes=4000).values()
+    shares = content.decode().split("\n")
+    assert len(content) == 4000 and len(shares) == 40 and {len(share) for share in shares[:-1]} == {100}
+    assert len({share.split()[2] for share in shares}) == 40
+    rows = [(at, "start " + "x" * 5000 + " end", "en") for at in range(50)]
+    assert b"start" not in language_id.learn_dictionaries(table(spark, rows), sampled_docs=40)["en"][:2000]
+
+
+def test_predictions_are_the_smallest_of_separate_compressions(spark, languages):
+    learnt = language_id.learn_dictionaries(languages)
+    packers = dict(language_id.compressors(tuple(sorted(learnt.items()))))
+    for text in (prose(3, 40, "fr"), prose(4, 2000, "de")):
+        data = text.lower().encode()
+        size = {lang: sum(len(packer.compress(data[at : at + 1024])) for at in range(0, len(data), 1024)) for lang, packer in packers.items()}
+        first, second = sorted(size.values())[:2]
+        assert language_id.classify(text, list(packers.items())) == (min(size, key=size.get), pytest.approx(1 - first / second))
+
+
 def figures(text):
     words = text_divergence.WORD.findall(text or "")
     windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
@@ -76,6 +111,25 @@ def test_texts_of_few_letters_are_judged(spark, languages):
         assert not figures["base_failed"] and not figures["kept"]
 
 
+def test_another_language_does_not_weaken_the_word_rule(spark, languages):
+    made_up = " ".join(f"{word}q{at}" for at, word in enumerate(prose(4, 300).split()))
+    before = text_divergence.learn_references(languages)
+    fifth = table(spark, [(5000 + k, " ".join(f"zu{(k * at) % 7}o ba" for at in range(200)).replace("0", "a"), "xx") for k in range(40)])
+    after = text_divergence.learn_references(languages.unionByName(fifth))
+    assert set(after) - set(before) == {"xx"}
+    for text in (made_up, prose(6, 300), prose(6, 300, "fr")):
+        one, other = (text_divergence.judge(text, known)["word_distance"] for known in (before, after))
+        assert other == pytest.approx(one)
+    assert text_divergence.judge(made_up, after)["word_distance"] > text_divergence.MAX_WORD_DISTANCE
+
+
+def test_common_words_are_the_most_frequent_ones(spark, languages):
+    known = text_divergence.learn_references(languages)
+    counts = Counter(word for row in languages.filter("lang = 'de'").collect() for word in text_divergence.WORD.findall(row["text"].lower()))
+    most = sorted(((n, word) for word, n in counts.items() if word.isalpha()), key=lambda pair: (-pair[0], pair[1]))[: text_divergence.COMMON_WORDS]
+    assert known["de"].common == {word: n for n, word in most} and known["de"].n_words == counts.total()
+
+
 def test_js_distance():
     one, other = np.array([1.0, 1, 0]), np.array([0.0, 0, 5])
     assert text_divergence.js_distance(one, 3 * one) == 0
