@@ -20,12 +20,18 @@ from cutover.sources.tables import read_table
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep, judged against references from all documents."""
+    """Documents that the quality rules keep, judged against references from all documents.
+
+    NULL, empty and other texts of fewer than 50 words go.
+    """
     return docs.filter(quality(docs["text"], learn_references(docs))["kept"])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; all of them if none is labelled with its language."""
+    """Documents whose language can be told; all of them if none is labelled with its language.
+
+    NULL and empty texts, and those without a letter, have no language and go.
+    """
     dictionaries = learn_dictionaries(docs)
     return docs.filter(predict_language(docs["text"], dictionaries)["accepted"]) if dictionaries else docs
 
@@ -33,10 +39,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each group of near duplicates.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    Texts that are NULL or without words form one group. Rows that share an id stay or go together, but of those
+    that also share their text one stays. Rows without an id are only compared with each other, for equal texts.
     """
-    copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    groups = stored(near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("least"), F.count("*").alias("n")), "groups")
+    kept = docs.join(groups.filter("doc_id <> least").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.filter("n > 1").select(F.col("doc_id").alias("_id"))
+    same = kept["doc_id"].eqNullSafe(repeated["_id"])
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
