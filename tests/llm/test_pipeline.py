@@ -24,3 +24,9 @@ def test_empty_corpus(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, str(tmp_path))
     assert docs.collect() == []
+
+
+def test_repeated_rows_are_kept_once(spark, tmp_path):
+    docs = table(spark, [(1, prose(1, 90)), (1, prose(1, 90)), (2, prose(2, 90)), (3, prose(1, 90)), (None, prose(3, 90)), (None, prose(3, 90)), (None, prose(4, 90))])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert sorted(map(repr, ((row["doc_id"], row["text"]) for row in kept.collect()))) == sorted(map(repr, [(1, prose(1, 90)), (2, prose(2, 90)), (None, prose(3, 90)), (None, prose(4, 90))]))
