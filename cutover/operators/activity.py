@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutover.functions.times import wall_time
+from cutover.operators.upsert import ordinal_within
 
 ANCHORS = 241
 WINDOW_DAYS = 31
@@ -211,6 +212,35 @@ def transition_counts(transitions: DataFrame, n: int = 12) -> DataFrame:
     ).limit(n)
 
 
+def status_periods(transitions: DataFrame) -> DataFrame:
+    """Each profile's status over time: ``chief_id``, ``status``, ``valid_from`` and ``valid_to`` (excluded; NULL while it lasts).
+
+    Undated changes are left out, and of several at one moment the one with the largest id counts. Rows
+    find their neighbours by joins on their number, so a profile with very many changes
+    isn't gathered in one task.
+    """
+    at = transitions.filter("created_at is not null").groupBy(F.col("item_id").alias("chief_id"), F.col("created_at").alias("valid_from"))
+    rows = ordinal_within(at.agg(F.max_by("status_para", "id").alias("status")), ["chief_id"], ["valid_from"], "n")
+    before = rows.select("chief_id", (F.col("n") + 1).alias("n"), F.col("status").alias("before"))
+    changes = rows.join(before, ["chief_id", "n"], "left").filter((F.col("n") == 1) | ~F.col("status").eqNullSafe(F.col("before")))
+    changes = ordinal_within(changes.select("chief_id", "valid_from", "status"), ["chief_id"], ["valid_from"], "n")
+    after = changes.select("chief_id", (F.col("n") - 1).alias("n"), F.col("valid_from").alias("valid_to"))
+    periods = changes.join(after, ["chief_id", "n"], "left").filter("status is not null")
+    return periods.select("chief_id", "status", "valid_from", "valid_to")
+
+
+def view_rankings(profiles: DataFrame, views: DataFrame) -> DataFrame:
+    """Profiles by their page views: ``chief_id``, ``view_count`` and ``rank``, which equal counts share.
+
+    Ranks are worked out per distinct count, of which there are few, not over all profiles in one task.
+    """
+    counts = views.filter("chief_id is not null").groupBy("chief_id").agg(F.count(F.lit(1)).alias("view_count"))
+    counts = counts.join(profiles.select(F.col("id").alias("chief_id")), "chief_id", "left_semi")
+    above = Window.partitionBy(F.lit(0)).orderBy(F.desc("view_count")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.groupBy("view_count").count().select("view_count", (F.coalesce(F.sum("count").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return counts.join(ranks, "view_count").select("chief_id", "view_count", "rank", F.lit("demand").alias("ranking_type"))
+
+
 def version_meta(versions: DataFrame, item_type: str = "Chief") -> DataFrame:
     """Audit rows of one item type without diff, object or author."""
     return versions.filter(F.col("item_type") == item_type).select("item_id", "event", "created_at")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions import finance as FN
+from cutover.session import checkpoint_dir
 
 MONEY = FN.MONEY
 
@@ -295,6 +296,43 @@ def monthly_tpv(invoices: DataFrame, events: DataFrame, categories: DataFrame) -
     )
 
 
+def category_ancestors(categories: DataFrame) -> DataFrame:
+    """``(category, ancestor)`` for each category itself and all above it, each once, rings included.
+
+    Every round doubles the number of levels reached, until nothing new turns up.
+    """
+    ids = categories.select(F.col("conta_azul_id").alias("category")).distinct()
+    up = categories.select(F.col("conta_azul_id").alias("category"), F.col("categoria_pai").alias("ancestor")).join(
+        ids.select(F.col("category").alias("ancestor")), "ancestor", "left_semi"
+    )
+    checkpoint_dir(categories.sparkSession)
+    found, size = up.select("category", "ancestor").unionByName(ids.withColumn("ancestor", F.col("category"))).distinct(), 0
+    while True:
+        found = found.checkpoint()
+        if (now := found.count()) == size:
+            return found
+        size = now
+        higher = found.select(F.col("category").alias("middle"), F.col("ancestor").alias("top"))
+        found = found.join(higher, F.col("ancestor") == F.col("middle")).select("category", F.col("top").alias("ancestor")).distinct()
+
+
+def income_statement_monthly(events: DataFrame, categories: DataFrame) -> DataFrame:
+    """Receivables, payables and their difference per month and category, subcategories included.
+
+    Events without a known category form one group, whose category is NULL. Events are summed up per
+    month and category before they are added to the categories above.
+    """
+    known = events.filter(F.col("tipo").isin("RECEBER", "PAGAR") & FN.event_date().isNotNull())
+    amount = lambda tipo: F.sum(F.when(F.col("tipo") == tipo, F.col("valor"))).alias(tipo)
+    sums = known.groupBy(FN.month_start(FN.event_date()).alias("mes"), F.col("categoria_uuid").alias("category")).agg(amount("RECEBER"), amount("PAGAR"))
+    total = lambda tipo: F.coalesce(F.sum(tipo), F.lit(0)).cast("decimal(38,2)")
+    rows = sums.join(category_ancestors(categories), "category", "left").groupBy("mes", F.col("ancestor").alias("categoria_uuid"))
+    names = categories.groupBy(F.col("conta_azul_id").alias("categoria_uuid")).agg(F.min("nome").alias("categoria_nome"))
+    rows = rows.agg(total("RECEBER").alias("receber"), total("PAGAR").alias("pagar")).join(names, "categoria_uuid", "left")
+    result = (F.col("receber") - F.col("pagar")).cast("decimal(38,2)").alias("resultado")
+    return rows.select("mes", "categoria_uuid", "categoria_nome", "receber", "pagar", result)
+
+
 RATE = "decimal(38,4)"
 
 

@@ -199,6 +199,21 @@ def field_changes(target: DataFrame, winners: DataFrame, key: str, cols: Sequenc
     return rows.filter("changed").drop("changed")
 
 
+def source_conflicts(target: DataFrame, stacked: DataFrame, key: str, cols: Sequence[str], target_key: str = "id") -> DataFrame:
+    """Values of the second source that a merge passes over, as the first source has another value or NULL.
+
+    ``stacked`` is the output of ``priority_union``. A row per target row and column: the target key,
+    ``field_name``, ``current_value`` and ``incoming_value``, as text. Stops where the merge would.
+    """
+    check_winners(resolve_priority(stacked, key), target, key, target_key)
+    row_of = lambda prio: F.max(F.when(F.col(PRIO) == prio, F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in cols])))
+    pairs = stacked.groupBy(key).agg(row_of(1).alias("_first"), row_of(2).alias("_second")).filter("_first is not null and _second is not null")
+    pairs = keyed_winners(pairs, key).join(target.select(F.col(target_key).alias("_key")), "_key", "left_semi")
+    fields = [F.struct(F.lit(c).alias("field_name"), F.col(f"_first.`{c}`").alias("current_value"), F.col(f"_second.`{c}`").alias("incoming_value")) for c in cols]
+    rows = pairs.select(F.col("_key").alias(target_key), F.inline(F.array(*fields)))
+    return rows.filter(F.col("incoming_value").isNotNull() & ~F.col("incoming_value").eqNullSafe(F.col("current_value")))
+
+
 def publish_merge(store: TableStore, version: str, name: str, merged: DataFrame, accounting: DataFrame, fidelity: DataFrame) -> DataFrame:
     """Report a merge's key counts, check its fidelity, then publish it as a new version of ``name`` and return that.
 

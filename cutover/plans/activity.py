@@ -51,6 +51,18 @@ def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.status_transitions(read_table(spark, base_dir, "audit_versions"))
 
 
+def profile_status_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the stored status history of every profile, as periods, and replace it whole."""
+    fresh = A.status_periods(status_transitions(spark, base_dir))
+    return replace_table(store_for(spark, base_dir, "summaries"), "profile_status_periods", fresh, fresh.dtypes)
+
+
+def profile_view_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recompute the stored demand ranking of profiles by page views and replace it whole."""
+    fresh = A.view_rankings(read_table(spark, base_dir, "chief_profiles"), read_table(spark, base_dir, "page_views"))
+    return replace_table(store_for(spark, base_dir, "summaries"), "profile_view_rankings", fresh, fresh.dtypes)
+
+
 def transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twelve most frequent profile status transitions."""
     return A.transition_counts(status_transitions(spark, base_dir))

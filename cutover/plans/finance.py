@@ -113,3 +113,8 @@ EVENT_COLUMNS = (
 def source_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Financial events read with their declared column list and types."""
     return scan(_t(spark, base_dir, "fin_events"), EVENT_COLUMNS)
+
+
+def income_statement_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly receivables, payables and result of each category with its subcategories."""
+    return OF.income_statement_monthly(read_table(spark, base_dir, "fin_events"), read_table(spark, base_dir, "fin_categories"))

@@ -16,7 +16,7 @@ from cutover.operators import reshape as R
 from cutover.operators import upsert as U
 from cutover.operators.load import TargetColumn
 from cutover.operators.load import align_to_target as align
-from cutover.sources.store import TableStore, store_for
+from cutover.sources.store import TableStore, replace_table, store_for
 from cutover.sources.tables import read_table
 
 # Columns the profile merge overwrites on matched profiles.
@@ -114,6 +114,16 @@ def record_changes(store: TableStore, profiles: DataFrame, sources: DataFrame) -
     return store.read_path(store.path(version, "enrichment_history"))
 
 
+def merge_source_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List the secondary source's values that the merge passes over, and replace the stored conflict table with them."""
+    fields = [c for c in ENRICHMENT_COLUMNS if c not in PRIMARY_ONLY]
+    found = M.source_conflicts(read_table(spark, base_dir, "chief_profiles"), _stacked(spark, base_dir), "id", fields)
+    rows = found.select(
+        F.col("id").alias("chief_id"), "field_name", "current_value", F.lit("primary").alias("current_source"), "incoming_value", F.lit("secondary").alias("incoming_source")
+    )
+    return replace_table(store_for(spark, base_dir, "merges"), "merge_conflicts", rows, rows.dtypes)
+
+
 def profile_source_keys(sources: DataFrame) -> DataFrame:
     """Distinct text ids of the sources, as comparable keys (``_key``)."""
     return sources.select("id").distinct().select(safe_bigint("id").alias("_key"))

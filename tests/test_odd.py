@@ -11,7 +11,7 @@ from cutover.plans import profiles
 
 from .test_plans import QUERIES
 
-STOPS = {profiles.enrichment_merge, profiles.merge_fidelity_profiles}
+STOPS = {profiles.enrichment_merge, profiles.merge_fidelity_profiles, profiles.merge_source_conflicts}
 
 
 @pytest.mark.parametrize("query", [q for q in QUERIES if q not in STOPS], ids=lambda f: f.__name__)
