@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 SAMPLED_DOCS = 200
-MOST_DOCS = 5_000
+MOST_DOCS = 1_000  # Spark drops further rows before it shuffles them, up to this number
 DICTIONARY_BYTES = 96 << 10
 BLOCK_BYTES = 1024
 NARROW_MARGIN = 0.003
