@@ -42,11 +42,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Texts that are NULL or without words form one group. Rows that share an id stay or go together, but of those
     that also share their text one stays. Rows without an id are only compared with each other, for equal texts.
     """
-    groups = stored(near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("least"), F.count("*").alias("n")), "groups")
-    kept = docs.join(groups.filter("doc_id <> least").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.filter("n > 1").select(F.col("doc_id").alias("_id"))
-    same = kept["doc_id"].eqNullSafe(repeated["_id"])
-    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    groups = near_duplicates(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("component_id").alias("_least"), F.count("*").alias("_rows"))
+    # The list of documents grows with the corpus, so it is never shipped whole to every task.
+    marked = docs.join(stored(groups, "groups").hint("merge"), docs["doc_id"].eqNullSafe(F.col("_id")))
+    kept = marked.filter(F.col("_id").isNull() | (F.col("_id") == F.col("_least")))
+    columns = [docs[name] for name in docs.columns]
+    once, several = kept.filter("_rows = 1").select(*columns), kept.filter("_rows > 1").select(*columns)
+    return once.unionByName(several.dropDuplicates(["doc_id", "text"]))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
