@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutover.functions.keys import safe_bigint
+from cutover.operators import duplicates
 from cutover.operators import merge as M
 from cutover.operators import reshape as R
 from cutover.operators import upsert as U
@@ -226,3 +227,9 @@ def align_to_target(spark: SparkSession, base_dir: str, allow_drift: bool = True
 def active_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active profiles with job titles and industries as clean arrays."""
     return R.active_profiles(read_table(spark, base_dir, "chief_profiles"))
+
+
+def duplicate_profile_alert(spark: SparkSession, base_dir: str, threshold: float = 0.6) -> DataFrame:
+    """Profiles that seem to belong to one person, in groups, for staff to look at and merge. Deleted ones are left out."""
+    profiles = read_table(spark, base_dir, "chief_profiles")
+    return duplicates.same_person_groups(profiles.filter(~F.coalesce("is_deleted", F.lit(False))), threshold)

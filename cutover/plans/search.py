@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cutover.functions.text import csv_list, render_list
 from cutover.operators import search as S
 from cutover.operators import vectors as V
+from cutover.operators.matches import nearest_in_other
 from cutover.operators.reshape import ACTIVE_STATUSES
-from cutover.sources.store import store_for
+from cutover.sources.store import TableStore, replace_table, store_for
 from cutover.sources.tables import read_table
 
 PROFILE_SEARCH_TERMS = ["tesouraria", "fintech"]
@@ -83,3 +84,9 @@ def approx_cosine_topk(spark: SparkSession, base_dir: str, k: int = 10, candidat
     vectors = read_table(spark, base_dir, "embeddings")
     codes = V.current_codes(store_for(spark, base_dir, "vectors"), vectors)
     return V.approx_topk(codes, vectors, S.query_vector(vectors), k, candidates)
+
+
+def refresh_profile_matches(store: TableStore, profiles: DataFrame, jobs: DataFrame, k: int = 10) -> DataFrame:
+    """Replace the stored table of each profile's ``k`` most similar job descriptions, found for all profiles at once."""
+    found = nearest_in_other(profiles, jobs, k).withColumnsRenamed({"query_id": "chief_id", "other_id": "jd_id"})
+    return replace_table(store, "profile_matches", found, found.dtypes)

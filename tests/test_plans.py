@@ -15,7 +15,7 @@ QUERIES = [
     finance.classify_categories, finance.gold_customers, finance.monthly_commission, finance.contract_ltv,
     finance.receivables_aging, finance.active_mrr, finance.monthly_payouts, finance.monthly_tpv,
     finance.income_statement_monthly, activity.profile_status_periods, activity.profile_view_rankings,
-    profiles.merge_source_conflicts, integrity.reload_reference_gate,
+    profiles.duplicate_profile_alert, profiles.merge_source_conflicts, integrity.reload_reference_gate,
     finance.monthly_take_rate, finance.customer_revenue_12m, finance.contract_invoices_nested, finance.source_scan,
     activity.rolling_actives_monthly, activity.status_transitions, activity.transition_counts,
     activity.version_meta, activity.version_event_counts, activity.page_views_allowlist,
