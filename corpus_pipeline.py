@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm.files import stored
 from cutover.llm.language_id import learn_dictionaries, predict_language
 from cutover.llm.packing import pack_documents
 from cutover.llm.pieces import tokenizer_file
 from cutover.llm.simhash import near_duplicates
 from cutover.llm.text_divergence import learn_references, quality
+from cutover.sources.scratch import stored
 from cutover.sources.tables import read_table
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutover.llm.batches import text_slices, texts_of
-from cutover.llm.files import stored
+from cutover.sources.scratch import stored
 
 WORD_START = "▁"
 BLOCK_WORDS = 200_000  # distinct words after which a block ends

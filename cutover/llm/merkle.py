@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutover.llm.files import stored
 from cutover.operators.upsert import ordinal_within
+from cutover.sources.scratch import stored
 
 ARITY = 16
 

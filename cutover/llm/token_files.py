@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutover.llm.batches import id_and_text, text_slices, texts_of
-from cutover.llm.files import create, new_folder, open_file, stored
+from cutover.llm.files import create, open_file
 from cutover.llm.pieces import encode_text, load_tokenizer
+from cutover.sources.scratch import new_folder, stored
 
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1

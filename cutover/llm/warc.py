@@ -25,7 +25,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter
 from pyspark.sql.types import StructType
 
 from cutover.llm.batches import text_slices
-from cutover.llm.files import create, join_aggregate, new_folder, open_file
+from cutover.llm.files import create, open_file
+from cutover.sources.scratch import join_aggregate, new_folder
 
 FILE_LIST = "_files.txt"
 MEMBER = struct.Struct("<4BIBBH2sHII")  # gzip header with the extra field "sl": length of the member, length of its content

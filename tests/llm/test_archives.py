@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cutover.llm import warc
-from cutover.llm.files import new_folder
+from cutover.sources.scratch import new_folder
 
 PAGES = [
     (1, "http://a.example/1", "<p>same</p>"),
