@@ -66,16 +66,18 @@ def test_a_batch_split_over_micro_batches_is_applied_whole(spark, table):
     assert sorted(map(tuple, render(consumer.state()).collect())) == want
 
 
-def test_a_backlog_of_small_files_takes_one_micro_batch(spark):
+@pytest.mark.parametrize("table", ["leads", "mql"])
+def test_a_backlog_of_small_files_takes_one_micro_batch(spark, table):
     inbox = spark.read.parquet(os.path.join(DATA, "sf0.01", "lead_webhooks.parquet"))
     root = tempfile.mkdtemp(prefix="inbox-backlog-")
     feed = write_feed(inbox, root, files=6)
     store = TableStore(spark, os.path.join(root, "store"))
-    consumer = InboxConsumer(store, "leads", *TABLES["leads"][:2])
+    prepare, combine, render, expected = TABLES[table]
+    consumer = InboxConsumer(store, table, prepare, combine)
     run_consumer(inbox_stream(spark, feed + "/*", inbox.schema), consumer, os.path.join(root, "ck")).awaitTermination()
     assert store.manifest()["seq"] == 1
-    want = sorted(map(tuple, TABLES["leads"][3](inbox).collect()))
-    assert sorted(map(tuple, W.lp_render(consumer.state()).collect())) == want
+    want = sorted(map(tuple, expected(inbox).collect()))
+    assert sorted(map(tuple, render(consumer.state()).collect())) == want
 
 
 def test_a_small_batch_writes_only_its_own_rows(spark):
