@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 import zstandard
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cutover.llm import rank_codec, token_counts
@@ -150,5 +151,11 @@ def test_counting_shuffles_no_words(spark):
     docs = table(spark, [(at, prose(at, 50)) for at in range(30)])
     counted = docs.select(token_count(docs, tokenizer_file("byte_bpe_50k.json")).alias("n"))
     assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
-    assert len(token_counts.frequent_words(docs, words=7)) == 7
-    assert token_counts.frequent_words(table(spark, [(1, None), (2, "")])) == []
+    assert len(token_counts.frequent_words(BPE, words=7)) == 7
+    assert token_counts.frequent_words(BPE, words=0) == []
+
+
+def test_counting_reads_no_text_beforehand(spark):
+    docs = spark.range(3).select(F.raise_error(F.lit("text was read")).cast("string").alias("text"))
+    docs.select(token_count(docs, BPE))
+    assert {"the", "of", "and"} <= {*token_counts.frequent_words(BPE, words=200)}
