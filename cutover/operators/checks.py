@@ -10,10 +10,21 @@ the join.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DateType,
+    IntegralType,
+    MapType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from cutover.functions.keys import safe_bigint
 
@@ -327,51 +338,48 @@ def integrity_audit(
     return report.sparkSession.createDataFrame(rows, report.schema)
 
 
-def _stat_value(df: DataFrame, name: str) -> Column:
-    """The column as compared for distinct counting: native for atomic types, JSON text for nested ones."""
-    dtype = df.schema[name].dataType
-    c = F.col(f"`{name}`")
-    if isinstance(dtype, (ArrayType, MapType, StructType)):
-        return F.to_json(c)
-    return c
+VALUE_PARTS = {"whole": "bigint", "time": "timestamp_ntz", "one": "bigint", "two": "bigint"}
+
+
+def _value_parts(df: DataFrame, name: str) -> dict[str, Column]:
+    """What tells a column's values apart, as some of ``VALUE_PARTS``: whole numbers and times themselves, 128 bits of hash for others."""
+    dtype, value = df.schema[name].dataType, F.col(f"`{name}`")
+    if isinstance(dtype, (IntegralType, BooleanType)):
+        return {"whole": value.cast("bigint")}
+    if isinstance(dtype, TimestampType):
+        return {"whole": F.unix_micros(value)}
+    if isinstance(dtype, (DateType, TimestampNTZType)):
+        return {"time": value.cast("timestamp_ntz")}
+    text = F.to_json(value) if isinstance(dtype, (ArrayType, MapType, StructType)) else value
+    return {part: F.when(value.isNotNull(), F.xxhash64(F.lit(seed), text)) for seed, part in enumerate(("one", "two"), 1)}
 
 
 def table_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column of each table: rows, NULLs and exact distinct non-NULL values.
+    """Per column of each table: rows, NULLs and distinct non-NULL values.
 
-    One aggregate per table reads it once. Spark plans the exact distinct
-    counts by expanding each row into one slot per column and aggregating
-    (column, value) pairs partially before the shuffle, so repeated values
-    collapse on the map side.
+    Each table is read once. Its values become narrow rows of a column number and the value, long
+    ones as a hash, which are counted before the shuffle, so repeated values collapse
+    there. Neither long texts nor wide rows are held or shuffled.
     """
-    parts = []
-    for name in sorted(tables):
-        df = tables[name]
-        cols = df.columns
-        counts = df.agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(cols)],
-            *[F.count_distinct(_stat_value(df, c)).alias(f"_d{i}") for i, c in enumerate(cols)],
-        )
-        parts.append(
-            counts.select(
-                F.lit(name).alias("table_name"),
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(c).alias("column_name"),
-                                F.col("_rows").cast("bigint").alias("row_count"),
-                                F.col(f"_n{i}").cast("bigint").alias("null_count"),
-                                F.col(f"_d{i}").cast("bigint").alias("distinct_count"),
-                            )
-                            for i, c in enumerate(cols)
-                        ]
-                    )
-                ),
-            )
-        )
-    return union_all(parts)
+    names = [(name, column) for name in sorted(tables) for column in tables[name].columns]
+    at = {key: number for number, key in enumerate(names)}
+
+    def narrow(number, rows, parts):
+        values = [parts.get(part, F.lit(None)).cast(dtype).alias(part) for part, dtype in VALUE_PARTS.items()]
+        return [number.cast("int").alias("at"), *values, F.lit(rows).alias("rows")]
+
+    # A row that counts as none for each column, so that columns of empty tables are there too.
+    stacked = [next(iter(tables.values())).sparkSession.range(len(names)).select(*narrow(F.col("id"), 0, {}))]
+    for name, df in sorted(tables.items()):
+        values = [F.struct(*narrow(F.lit(at[name, column]), 1, _value_parts(df, column))) for column in df.columns]
+        stacked.append(df.select(F.inline(F.array(*values))))
+    counted = union_all(stacked).groupBy("at", *VALUE_PARTS).agg(F.sum("rows").alias("rows"))
+    present = reduce(or_, [F.col(part).isNotNull() for part in VALUE_PARTS])
+    found = counted.groupBy("at").agg(
+        F.sum("rows").alias("row_count"), F.sum(F.when(present, 0).otherwise(F.col("rows"))).alias("null_count"), F.count_if(present).alias("distinct_count")
+    )
+    label = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(column).alias("column_name")) for name, column in names])[F.col("at")]
+    return found.select(label["table_name"].alias("table_name"), label["column_name"].alias("column_name"), "row_count", "null_count", "distinct_count")
 
 
 def reconcile_counts(

@@ -72,6 +72,26 @@ def test_table_stats(spark):
     assert (out["Mixed Case"]["null_count"], out["Mixed Case"]["distinct_count"]) == (1, 3)
 
 
+def test_table_stats_count_narrow_rows(spark):
+    df = spark.range(3).withColumns({f"c{k}": F.lit("long text " * 9) for k in range(5)})
+    plan = C.table_stats({"t": df})._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan  # which would give each value the width of the whole row
+
+
+def test_table_stats_of_each_type(spark):
+    columns = {
+        "whole": "(-1), (1), (1), (NULL)", "flag": "(true), (false), (false), (NULL)", "text": "(''), ('a'), ('a'), (NULL)",
+        "day": "(date'2024-01-01'), (date'1969-12-31'), (date'1969-12-31'), (NULL)", "number": "(0D), (-0D), (1.5D), (NULL)",
+        "local": "(timestamp_ntz'2024-01-01 00:00:00.000001'), (timestamp_ntz'2024-01-01'), (timestamp_ntz'2024-01-01'), (NULL)",
+        "instant": "(timestamp'2024-01-01 00:00:00.000001'), (timestamp'2024-01-01'), (timestamp'2024-01-01'), (NULL)",
+        "amount": "(1.10BD), (1.1BD), (2BD), (NULL)", "list": "(array(1, NULL)), (array(1)), (array(1)), (NULL)",
+    }
+    tables = {name: spark.sql(f"SELECT * FROM VALUES {values} AS t({name})") for name, values in columns.items()}
+    tables["empty"] = spark.createDataFrame([], "a int, b string")
+    found = {tuple(row)[:2]: tuple(row)[2:] for row in C.table_stats(tables).collect()}
+    assert found == {(name, name): (4, 1, 2) for name in columns} | {("empty", "a"): (0, 0, 0), ("empty", "b"): (0, 0, 0)}
+
+
 def test_reconcile_verdict(spark):
     a = spark.createDataFrame([(1, 2)], "x int, y int")
     b = spark.createDataFrame([(1, 2, 3)], "x int, y int, z int")
