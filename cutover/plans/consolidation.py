@@ -127,10 +127,13 @@ def reload(
     # Tables the merge leaves as 1:1 copies are final now: start their statistics while the
     # merges run. The result is one row per column, small enough to collect.
     merged_names = {"chief_profiles", "crm_deals"} if mode == "merge" else set()
-    background = ThreadPoolExecutor(max_workers=1)
-    early_stats = background.submit(
-        lambda: C.table_stats({n: df for n, df in snap.items() if n not in merged_names}).collect()
-    )
+    background, context = ThreadPoolExecutor(max_workers=1), store.spark.sparkContext
+
+    def final_stats():
+        context.setJobGroup(version, "statistics of copied tables")
+        return C.table_stats({n: df for n, df in snap.items() if n not in merged_names}).collect()
+
+    early_stats = background.submit(final_stats)
     try:
         out_paths = dict(snap_paths)
         if mode == "merge":
@@ -208,6 +211,7 @@ def reload(
         step("published")
     except BaseException:
         background.shutdown(wait=False, cancel_futures=True)
+        context.cancelJobGroup(version)  # nobody needs the statistics of a stopped attempt
         raise
     spark = store.spark
     return spark.createDataFrame(

@@ -1,6 +1,7 @@
 """The versioned store, load gates and the consolidation job's failure behaviour."""
 
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,25 @@ def test_failed_reload_keeps_previous_version(spark, data_dir):
     assert store.meta()["next_ids"]["lead_webhooks"] > 1
 
 
+def test_a_stopped_reload_leaves_no_job_running(spark, data_dir, monkeypatch):
+    endless = spark.range(0, 10**15, 1, 2).selectExpr("sum(hash(id)) AS distinct_count")
+    monkeypatch.setattr(K.C, "table_stats", lambda tables: endless)
+    running = spark.sparkContext.statusTracker().getActiveJobsIds
+
+    def stop(step):
+        if step == "merged chief_profiles":
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        K.reload(read_tables(spark, data_dir, K.LISTED), TableStore(spark, tempfile.mkdtemp(prefix="store-stop-")), on_step=stop)
+    end = time.monotonic() + 20
+    while running() and time.monotonic() < end:
+        time.sleep(0.2)
+    left = running()
+    spark.sparkContext.cancelAllJobs()
+    assert not left
+
+
 def test_reserved_name_stops_before_writing(spark, data_dir):
     store = new_store(spark)
     v = store.begin()
