@@ -104,6 +104,21 @@ def test_a_small_batch_writes_only_its_own_rows(spark):
     assert store.manifest()["seq"] == seq
 
 
+def test_files_of_a_small_batch_do_not_grow_with_shuffle_partitions(spark):
+    inbox = spark.read.parquet(os.path.join(DATA, "sf0.01", "lead_webhooks.parquet"))
+    root, before = tempfile.mkdtemp(prefix="inbox-files-"), spark.conf.get("spark.sql.shuffle.partitions")
+    feed = write_feed(inbox.withColumn("batch_id", F.col("inbox_id") % 2), root, files=1)
+    store = TableStore(spark, os.path.join(root, "store"))
+    consumer = InboxConsumer(store, "mql", *TABLES["mql"][:2])
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        drain(spark, feed, inbox.schema, consumer, os.path.join(root, "ck"), files_per_batch=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for paths in store.tables().values():
+        assert [len(store.read_path(path).inputFiles()) for path in paths] == [1, 1]
+
+
 def test_incremental_load_law(spark):
     src = spark.read.parquet(os.path.join(DATA, "sf0.01", "chief_profiles.parquet"))
     w = datetime.datetime(2024, 7, 1)
