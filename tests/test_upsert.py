@@ -1,6 +1,7 @@
 """Keyed writes against a row-by-row application written here in plain Python."""
 
 import datetime
+import pathlib
 import random
 import tempfile
 
@@ -215,3 +216,16 @@ def test_an_upsert_leaves_other_rows_and_columns_alone(spark):
     touched = {(r[5], r[6]) for r in late if r[3] == "mql_candidate"}
     after = W.apply_mql(candidates, applied("mql_candidate"), W.records_of(inbox(late), "mql_candidate")).collect()
     assert all(r["is_active"] == ((r["cnpj"], r["person_name"]) in touched) for r in after)
+
+
+def test_few_rows_are_numbered_in_few_partitions(spark):
+    files = lambda: set(pathlib.Path(spark.conf.get("spark.checkpoint.dir")).rglob("rdd-*/part-*"))
+    df = spark.range(200).select((F.col("id") % 3).alias("g"), F.col("id").alias("o"))
+    before, known = spark.conf.get("spark.sql.shuffle.partitions"), files()
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        got = U.ordinal_within(df, ["g"], ["o"]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert all(row["ordinal"] == row["o"] // 3 + 1 for row in got) and len(got) == 200
+    assert len(files() - known) == 1
