@@ -89,7 +89,7 @@ def lost_keys(source: DataFrame, copy: DataFrame, key: str, ranges: int = RANGES
     """
     differ = differing_part(source, copy, key, ranges)
     differ = F.lit(False) if differ is None else differ
-    count = lambda rows, name: rows.filter(differ).groupBy(F.col(f"`{key}`").alias("key")).agg(F.count(F.lit(1)).alias(name))
-    left = count(source, "left").withColumnRenamed("key", "_key")
-    both = count(copy, "held").join(left, F.col("key").eqNullSafe(F.col("_key")), "left").withColumn("left", F.coalesce("left", F.lit(0)))
+    keys = lambda rows, held: rows.filter(differ).select(F.col(f"`{key}`").alias("key"), F.lit(held).alias("held"))
+    both = keys(copy, True).unionByName(keys(source, False))
+    both = both.groupBy("key").agg(F.count_if("held").alias("held"), F.count_if(~F.col("held")).alias("left"))
     return both.filter("held > left").select("key", (F.col("held") - F.col("left")).alias("removed_rows"), F.col("left").alias("rows_left"))

@@ -107,6 +107,11 @@ def test_lost_keys_with_repeats_and_nulls(spark, kind):
     assert compare.lost_keys(table(["1"]), table([]), "k").collect() == []
 
 
+def test_lost_keys_are_counted_without_a_join(spark, capsys):
+    compare.lost_keys(spark.range(10), spark.range(20), "id").explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_differences_between_tables(spark):
     table = lambda rows: spark.createDataFrame(rows, "a string, b string, c array<int>")
     rows = [("x", None, [1, None]), ("x", None, [1, None]), (None, "x", None), ("", "", [])]
